@@ -27,11 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import uniform
+from txnrisk.session import ship_package
 
 EDGE_SCHEMA = "query_id LONG, neighbour_id LONG, distance DOUBLE"
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 20_000
 BLOCK_ROWS = 4096
 MAX_PIVOTS = 2048
+# Rows per Arrow batch written by the routing step.
+OUTPUT_ROWS = 20_000
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -40,32 +43,88 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series.values])
 
 
-def _top_k(q_ids, q_x, r_ids, r_x, k: int, exclude_self: bool, chunk: int = 256):
-    """Per query, the k nearest reference rows by (distance, id), computed from differences."""
+def _distances(x: np.ndarray, y: np.ndarray, rows: int = 1024) -> np.ndarray:
+    """Full Euclidean distance matrix between the rows of x and the rows of y (y small).
+
+    Built one coordinate at a time over row chunks, so the only large array is the result.
+    """
+    out = np.empty((len(x), len(y)))
+    yt = np.ascontiguousarray(y.T)
+    for s in range(0, len(x), rows):
+        xc = x[s:s + rows]
+        acc = out[s:s + rows]
+        acc.fill(0.0)
+        tmp = np.empty_like(acc)
+        for j in range(yt.shape[0]):
+            np.subtract(xc[:, j:j + 1], yt[j][None, :], out=tmp)
+            np.multiply(tmp, tmp, out=tmp)
+            acc += tmp
+        np.sqrt(acc, out=acc)
+    return out
+
+
+def _cols(pdf: pd.DataFrame, dim: int) -> np.ndarray:
+    """The coordinate columns ``_x0.._x{dim-1}`` as one float matrix (no per-row conversion)."""
+    return pdf[[f"_x{j}" for j in range(dim)]].to_numpy(dtype=np.float64)
+
+
+def _top_k(q_ids, q_x, r_ids, r_x, k: int, exclude_self: bool, cells: int = 262_144):
+    """Per query, the k nearest reference rows by (distance, id), computed from differences.
+
+    Queries are processed in chunks whose distance matrix holds at most
+    ``cells`` entries, in two reused buffers, accumulating squared coordinate
+    differences one coordinate at a time. Selection works on squared
+    distances; a row whose k-th distance is tied falls back to a full sort
+    of its candidates, so ties always go to the smaller id.
+    """
+    m = len(r_ids)
+    empty = (np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([], dtype=np.float64))
+    if m == 0 or len(q_ids) == 0:
+        return empty
+    q_ids = np.asarray(q_ids, dtype=np.int64)
+    r_ids = np.asarray(r_ids, dtype=np.int64)
+    rt = np.ascontiguousarray(np.asarray(r_x, dtype=np.float64).T)
+    qx_all = np.asarray(q_x, dtype=np.float64)
+    chunk = max(1, cells // m)
+    kk = min(k, m - (1 if exclude_self else 0)) if exclude_self else min(k, m)
+    if kk <= 0:
+        return empty
+    d2 = np.empty((min(chunk, len(q_ids)), m))
+    tmp = np.empty_like(d2)
     out_q, out_r, out_d = [], [], []
-    if len(r_ids) == 0 or len(q_ids) == 0:
-        return out_q, out_r, out_d
     for s in range(0, len(q_ids), chunk):
-        qx = q_x[s:s + chunk]
-        d = np.sqrt(((qx[:, None, :] - r_x[None, :, :]) ** 2).sum(axis=2))
+        qx = qx_all[s:s + chunk]
         qi = q_ids[s:s + chunk]
+        c = len(qi)
+        dd, tt = d2[:c], tmp[:c]
+        dd.fill(0.0)
+        for j in range(rt.shape[0]):
+            np.subtract(qx[:, j:j + 1], rt[j][None, :], out=tt)
+            np.multiply(tt, tt, out=tt)
+            dd += tt
         if exclude_self:
-            d = np.where(qi[:, None] == r_ids[None, :], np.inf, d)
-        kk = min(k, d.shape[1])
-        for row in range(d.shape[0]):
-            dr = d[row]
-            if kk < len(dr):
-                kth = np.partition(dr, kk - 1)[kk - 1]
-                cand = np.nonzero(dr <= kth)[0]
-            else:
-                cand = np.arange(len(dr))
-            cand = cand[np.isfinite(dr[cand])]
-            order = np.lexsort((r_ids[cand], dr[cand]))[:kk]
-            sel = cand[order]
-            out_q.extend([qi[row]] * len(sel))
-            out_r.extend(r_ids[sel].tolist())
-            out_d.extend(dr[sel].tolist())
-    return out_q, out_r, out_d
+            hit = qi[:, None] == r_ids[None, :]
+            dd[hit] = np.inf
+        if kk < m:
+            part = np.argpartition(dd, kk - 1, axis=1)[:, :kk]
+        else:
+            part = np.tile(np.arange(m), (c, 1))
+        pd2 = np.take_along_axis(dd, part, axis=1)
+        kth = pd2.max(axis=1)
+        tied = (dd <= kth[:, None]).sum(axis=1) > kk
+        order = np.lexsort((r_ids[part], pd2), axis=1)
+        sel = np.take_along_axis(part, order, axis=1)
+        sel_d = np.take_along_axis(pd2, order, axis=1)
+        for row in np.nonzero(tied)[0]:
+            cand = np.nonzero(dd[row] <= kth[row])[0]
+            o = np.lexsort((r_ids[cand], dd[row, cand]))[:kk]
+            sel[row] = cand[o]
+            sel_d[row] = dd[row, cand[o]]
+        ok = np.isfinite(sel_d)
+        out_q.append(np.repeat(qi, kk)[ok.ravel()])
+        out_r.append(r_ids[sel][ok])
+        out_d.append(np.sqrt(sel_d[ok]))
+    return np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_d)
 
 
 def _rank(edges: DataFrame, k: int) -> DataFrame:
@@ -76,26 +135,34 @@ def _rank(edges: DataFrame, k: int) -> DataFrame:
 
 def knn(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "txn_id", features: str = "features",
         exclude_self: bool = False, broadcast_rows: int = BROADCAST_ROWS, block_rows: int = BLOCK_ROWS,
-        seed: int = 42) -> DataFrame:
+        seed: int = 42, probes: int | None = None) -> DataFrame:
     """Exact k nearest reference rows of every query row.
 
     ``exclude_self`` skips the pair whose ids are equal, for a set searched
-    against itself.
+    against itself. ``probes`` turns the search approximate: each query then
+    visits only its ``probes`` nearest cells (by pivot distance), which bounds
+    the work per query whatever the data.
     """
-    q = queries.select(F.col(id_col).cast("long").alias("_id"), F.col(features).alias("_x"))
-    r = reference.select(F.col(id_col).cast("long").alias("_id"), F.col(features).alias("_x"))
+    ship_package(queries.sparkSession)
+    first = reference.select(F.size(features).alias("d")).where(F.col("d") >= 0).limit(1).collect()
+    if not first:
+        return queries.sparkSession.createDataFrame([], EDGE_SCHEMA + ", rank INT")
+    dim = int(first[0]["d"])
+    xs = [F.col(features)[j].cast("double").alias(f"_x{j}") for j in range(dim)]
+    q = queries.select(F.col(id_col).cast("long").alias("_id"), *xs)
+    r = reference.select(F.col(id_col).cast("long").alias("_id"), *xs)
     n_ref = r.count()
     if n_ref == 0:
         return q.sparkSession.createDataFrame([], EDGE_SCHEMA + ", rank INT")
-    if n_ref <= broadcast_rows:
-        return _knn_broadcast(q, r, k, exclude_self)
-    return _knn_cells(q, r, n_ref, k, exclude_self, block_rows, seed)
+    if n_ref <= broadcast_rows and probes is None:
+        return _knn_broadcast(q, r, k, exclude_self, dim)
+    return _knn_cells(q, r, n_ref, k, exclude_self, block_rows, seed, probes, dim)
 
 
-def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, dim: int) -> DataFrame:
     ref = r.toPandas()
     r_ids = ref["_id"].to_numpy(dtype=np.int64)
-    r_x = _matrix(ref["_x"])
+    r_x = _cols(ref, dim)
     bc = q.sparkSession.sparkContext.broadcast((r_ids, r_x))
 
     def run(batches):
@@ -103,7 +170,7 @@ def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool) -> Da
         for b in batches:
             if len(b) == 0:
                 continue
-            oq, orr, od = _top_k(b["_id"].to_numpy(dtype=np.int64), _matrix(b["_x"]), ids, xs, k, exclude_self)
+            oq, orr, od = _top_k(b["_id"].to_numpy(dtype=np.int64), _cols(b, dim), ids, xs, k, exclude_self)
             yield pd.DataFrame({"query_id": pd.Series(oq, dtype="int64"), "neighbour_id": pd.Series(orr, dtype="int64"),
                                 "distance": pd.Series(od, dtype="float64")})
 
@@ -113,12 +180,14 @@ def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool) -> Da
 
 
 def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: bool, block_rows: int,
-               seed: int) -> DataFrame:
+               seed: int, probes: int | None, dim: int) -> DataFrame:
     spark = q.sparkSession
-    n_piv = int(min(MAX_PIVOTS, max(2, math.ceil(n_ref / block_rows) * 4)))
+    n_piv = int(min(MAX_PIVOTS, max(16, math.ceil(n_ref / 128))))
     pivots_df = (r.withColumn("_u", uniform(seed, "pivot", F.col("_id")))
                  .orderBy("_u", "_id").limit(n_piv).toPandas())
-    pivots = _matrix(pivots_df["_x"])
+    pivots = _cols(pivots_df, dim)
+    xcols = [f"_x{j}" for j in range(dim)]
+    xddl = ", ".join(f"{c} DOUBLE" for c in xcols)
     bc_piv = spark.sparkContext.broadcast(pivots)
 
     def assign(batches):
@@ -126,13 +195,15 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
         for b in batches:
             if len(b) == 0:
                 continue
-            x = _matrix(b["_x"])
-            d = np.sqrt(((x[:, None, :] - pv[None, :, :]) ** 2).sum(axis=2))
+            x = _cols(b, dim)
+            d = _distances(x, pv)
             cell = d.argmin(axis=1)
-            yield pd.DataFrame({"_id": b["_id"].values, "_x": b["_x"].values, "_cell": cell.astype("int32"),
-                                "_dc": d[np.arange(len(cell)), cell]})
+            out = b[["_id", *xcols]].copy()
+            out["_cell"] = cell.astype("int32")
+            out["_dc"] = d[np.arange(len(cell)), cell]
+            yield out
 
-    ref_cells = r.mapInPandas(assign, "_id LONG, _x ARRAY<DOUBLE>, _cell INT, _dc DOUBLE").persist()
+    ref_cells = r.mapInPandas(assign, f"_id LONG, {xddl}, _cell INT, _dc DOUBLE").persist()
     stats = ref_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("n"), F.max("_dc").alias("radius")).toPandas()
     cells = stats["_cell"].to_numpy(dtype=np.int64)
     counts = stats["n"].to_numpy(dtype=np.int64)
@@ -145,8 +216,8 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
         for b in batches:
             if len(b) == 0:
                 continue
-            x = _matrix(b["_x"])
-            d = np.sqrt(((x[:, None, :] - pv[None, :, :]) ** 2).sum(axis=2))
+            x = _cols(b, dim)
+            d = _distances(x, pv)
             upper = d + rad[None, :]
             order = np.argsort(upper, axis=1)
             csum = np.cumsum(cnt[order], axis=1)
@@ -154,11 +225,20 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
             bound = upper[np.arange(len(x)), order[np.arange(len(x)), idx]]
             lower = d - rad[None, :]
             slack = 1e-9 * (1.0 + np.abs(bound))
-            hit_q, hit_c = np.nonzero(lower <= (bound + slack)[:, None])
-            yield pd.DataFrame({"_id": b["_id"].values[hit_q], "_x": b["_x"].values[hit_q],
-                                "_cell": cid[hit_c].astype("int32")})
-
-    routed = q.mapInPandas(route, "_id LONG, _x ARRAY<DOUBLE>, _cell INT").persist()
+            hit = lower <= (bound + slack)[:, None]
+            if probes is not None:
+                near = np.argsort(d, axis=1)[:, :probes]
+                keep = np.zeros_like(hit)
+                np.put_along_axis(keep, near, True, axis=1)
+                hit = hit & keep
+            hit_q, hit_c = np.nonzero(hit)
+            for s in range(0, len(hit_q), OUTPUT_ROWS):
+                sq, sc = hit_q[s:s + OUTPUT_ROWS], hit_c[s:s + OUTPUT_ROWS]
+                out = b[["_id", *xcols]].iloc[sq].reset_index(drop=True)
+                out["_cell"] = cid[sc].astype("int32")
+                yield out
+
+    routed = q.mapInPandas(route, f"_id LONG, {xddl}, _cell INT").persist()
     q_counts = routed.groupBy("_cell").count().toPandas()
     n_rblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(cells, counts)}
     n_qblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(q_counts["_cell"], q_counts["count"])}
@@ -168,17 +248,17 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
     ref_units = (ref_cells.join(F.broadcast(plan), "_cell")
                  .withColumn("_rb", F.pmod(F.xxhash64(F.col("_id"), F.lit("rb")), F.col("_nr")).cast("int"))
                  .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)))
-                 .select("_cell", "_rb", "_qb", "_id", "_x", F.lit(True).alias("_ref")))
+                 .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(True).alias("_ref")))
     query_units = (routed.join(F.broadcast(plan), "_cell")
                    .withColumn("_qb", F.pmod(F.xxhash64(F.col("_id"), F.lit("qb")), F.col("_nq")).cast("int"))
                    .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
-                   .select("_cell", "_rb", "_qb", "_id", "_x", F.lit(False).alias("_ref")))
+                   .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(False).alias("_ref")))
 
     def unit(pdf: pd.DataFrame) -> pd.DataFrame:
         ref = pdf[pdf["_ref"]]
         qq = pdf[~pdf["_ref"]]
-        oq, orr, od = _top_k(qq["_id"].to_numpy(dtype=np.int64), _matrix(qq["_x"]),
-                             ref["_id"].to_numpy(dtype=np.int64), _matrix(ref["_x"]), k, exclude_self)
+        oq, orr, od = _top_k(qq["_id"].to_numpy(dtype=np.int64), _cols(qq, dim),
+                             ref["_id"].to_numpy(dtype=np.int64), _cols(ref, dim), k, exclude_self)
         return pd.DataFrame({"query_id": pd.Series(oq, dtype="int64"), "neighbour_id": pd.Series(orr, dtype="int64"),
                              "distance": pd.Series(od, dtype="float64")})
 
