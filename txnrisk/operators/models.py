@@ -1,22 +1,21 @@
 """Classifiers on the preprocessed feature table: logistic regression and random forest.
 
-Both are MLlib estimators fitted on a vector column assembled from the
-``features`` array. Settings follow the definitions of the scoring jobs:
-logistic regression minimises C * sum(w * logloss) + 0.5 * |beta|^2, which is
-MLlib's objective with ``regParam = 1 / (C * sum(w))`` and no standardisation;
-the random forest draws floor(sqrt(d)) candidate features per split.
+The random forest is MLlib's, fitted on a vector column assembled from the
+``features`` array, drawing floor(sqrt(d)) candidate features per split.
+Logistic regression minimises C * sum(w * logloss) + 0.5 * |beta|^2 with an
+unpenalised intercept; it is solved exactly by Newton's method, each step one
+distributed pass that reduces gradient and Hessian per task (a (d+1)^2
+matrix), so the optimum is reached in a few passes instead of hundreds of
+first-order iterations.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +34,103 @@ def with_balanced_weight(df: DataFrame, label: str = C.LABEL) -> DataFrame:
     return df.join(F.broadcast(w), label)
 
 
-def fit_logistic(train: DataFrame, C_: float = 1.0, max_iter: int = 1000, tol: float = 1e-10,
-                 class_weight: str | None = "balanced") -> LogisticRegressionModel:
-    """L2 logistic regression with an unpenalised intercept on ``features`` and ``isFraud``."""
-    data = with_vector(with_balanced_weight(train) if class_weight == "balanced" else train.withColumn("_w", F.lit(1.0)))
-    data = data.withColumn("_y", F.col(C.LABEL).cast("double"))
-    total = data.agg(F.sum("_w")).first()[0]
-    lr = LogisticRegression(featuresCol="_vec", labelCol="_y", weightCol="_w", regParam=1.0 / (C_ * total),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-                            family="binomial")
-    return lr.fit(data)
+class LinearModel:
+    """Fitted logistic regression: coefficients in feature order and an intercept."""
+
+    def __init__(self, coefficients, intercept: float, iterations: int = 0):
+        self.coefficients = [float(c) for c in coefficients]
+        self.intercept = float(intercept)
+        self.iterations = iterations
+
+    def probability(self, features: str = "features"):
+        return linear_probability(self.coefficients, self.intercept, features)
+
+    def save(self, spark, path: str) -> None:
+        rows = [(i, c) for i, c in enumerate(self.coefficients)] + [(-1, self.intercept)]
+        spark.createDataFrame(rows, "position INT, value DOUBLE").coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> "LinearModel":
+        rows = sorted((r["position"], r["value"]) for r in spark.read.parquet(path).collect())
+        return cls([v for p, v in rows if p >= 0], [v for p, v in rows if p < 0][0])
+
+
+def _newton_pass(data: DataFrame, beta: np.ndarray, d: int, label: str) -> tuple:
+    """One distributed pass: weighted loss, gradient and Hessian of the log-likelihood at ``beta``.
+
+    Each task reduces its Arrow batches to one (d+1)^2 matrix; the driver sums
+    one small partial per task.
+    """
+    b = beta.tolist()
+
+    def part(batches):
+        g = np.zeros(d + 1)
+        h = np.zeros((d + 1, d + 1))
+        loss = 0.0
+        bb = np.asarray(b)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf["features"].values)
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y = pdf[label].to_numpy(dtype=np.float64)
+            w = pdf["_w"].to_numpy(dtype=np.float64)
+            z = x @ bb
+            p = 1.0 / (1.0 + np.exp(-z))
+            loss += float((w * (np.logaddexp(0.0, z) - y * z)).sum())
+            g += x.T @ (w * (p - y))
+            h += x.T @ (x * (w * p * (1 - p))[:, None])
+        yield pd.DataFrame({"loss": [loss], "g": [g.tolist()], "h": [h.ravel().tolist()]})
+
+    parts = data.mapInPandas(part, "loss DOUBLE, g ARRAY<DOUBLE>, h ARRAY<DOUBLE>").collect()
+    loss = sum(r["loss"] for r in parts)
+    g = np.sum([np.asarray(r["g"]) for r in parts], axis=0)
+    h = np.sum([np.asarray(r["h"]) for r in parts], axis=0).reshape(d + 1, d + 1)
+    return loss, g, h
+
+
+def fit_logistic(train: DataFrame, C_: float = 1.0, max_iter: int = 1000, tol: float = 1e-12,
+                 class_weight: str | None = "balanced", label: str = C.LABEL) -> LinearModel:
+    """Minimise C * sum(w * logloss) + 0.5 * |beta|^2 (intercept unpenalised) by Newton's method.
+
+    The objective is strictly convex, so the optimum is unique; Newton steps
+    with step halving converge in a handful of passes over the rows.
+    """
+    from txnrisk.session import ship_package
+
+    ship_package(train.sparkSession)
+    data = with_balanced_weight(train, label) if class_weight == "balanced" else train.withColumn("_w", F.lit(1.0))
+    data = data.select("features", F.col(label).cast("double").alias(label), F.col("_w").cast("double")).persist()
+    d = len(data.select("features").first()[0])
+    beta = np.zeros(d + 1)
+    reg = np.eye(d + 1)
+    reg[d, d] = 0.0
+
+    def objective(loss, bt):
+        return C_ * loss + 0.5 * float(bt[:d] @ bt[:d])
+
+    loss, g, h = _newton_pass(data, beta, d, label)
+    obj = objective(loss, beta)
+    it = 0
+    for it in range(1, max_iter + 1):
+        grad = C_ * g + reg @ beta
+        hess = C_ * h + reg
+        step = np.linalg.solve(hess, grad)
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            c_loss, c_g, c_h = _newton_pass(data, cand, d, label)
+            c_obj = objective(c_loss, cand)
+            if c_obj <= obj + 1e-12 * abs(obj) or t < 1e-8:
+                break
+            t *= 0.5
+        beta, g, h = cand, c_g, c_h
+        done = abs(obj - c_obj) <= tol * max(1.0, abs(obj)) and np.max(np.abs(t * step)) <= 1e-10
+        obj = c_obj
+        if done:
+            break
+    data.unpersist()
+    return LinearModel(beta[:d], beta[d], it)
 
 
 def fit_forest(train: DataFrame, n_trees: int = 100, max_depth: int = 10, seed: int = C.SEED,
@@ -62,16 +148,18 @@ def fit_forest(train: DataFrame, n_trees: int = 100, max_depth: int = 10, seed:
 
 def fraud_probability(model, df: DataFrame, keep=(C.ID,), features: str = "features", cut: float = 0.5) -> DataFrame:
     """``keep`` plus the model's fraud probability and a 0/1 prediction at probability >= cut."""
+    if isinstance(model, LinearModel):
+        p = model.probability(features)
+        return df.select(*keep, p.alias("fraud_probability"), (p >= F.lit(cut)).cast("int").alias("prediction"))
     scored = model.transform(with_vector(df, features))
     p = vector_to_array(F.col(model.getProbabilityCol()))[1]
     return scored.select(*keep, p.alias("fraud_probability"),
                          (p >= F.lit(cut)).cast("int").alias("prediction"))
 
 
-def logistic_coefficients(model: LogisticRegressionModel, names: list[str]) -> list[tuple[str, float]]:
+def logistic_coefficients(model: LinearModel, names: list[str]) -> list[tuple[str, float]]:
     """``(feature, coefficient)`` rows plus ``('intercept', b)``."""
-    coefs = model.coefficients.toArray().tolist()
-    return list(zip(names, coefs)) + [("intercept", float(model.intercept))]
+    return list(zip(names, model.coefficients)) + [("intercept", model.intercept)]
 
 
 def linear_probability(coefs: dict, intercept: float, features: str = "features"):

@@ -48,8 +48,7 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability and 0/1 prediction of the logistic regression for every test transaction."""
     inp = model_inputs(spark, data_dir)
     model = models.fit_logistic(inp.train)
-    coefs = model.coefficients.toArray().tolist()
-    p = models.linear_probability(coefs, float(model.intercept))
+    p = model.probability()
     return inp.test_all_labels.select(C.ID, p.alias("fraud_probability"),
                                       (p >= F.lit(0.5)).cast("int").alias("prediction"))
 
