@@ -45,6 +45,9 @@ class LinearModel:
     def probability(self, features: str = "features"):
         return linear_probability(self.coefficients, self.intercept, features)
 
+    def scorer(self) -> "LinearScorer":
+        return LinearScorer(self)
+
     def save(self, spark, path: str) -> None:
         rows = [(i, c) for i, c in enumerate(self.coefficients)] + [(-1, self.intercept)]
         spark.createDataFrame(rows, "position INT, value DOUBLE").coalesce(1).write.mode("overwrite").parquet(path)
@@ -55,6 +58,20 @@ class LinearModel:
         return cls([v for p, v in rows if p >= 0], [v for p, v in rows if p < 0][0])
 
 
+class LinearScorer:
+    """Explainer scorer of a linear model: a Spark expression, plus a NumPy path for Arrow batches."""
+
+    def __init__(self, model: LinearModel):
+        self.model = model
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("fraud_probability", self.model.probability())
+
+    def numpy(self, x: np.ndarray) -> np.ndarray:
+        z = x @ np.asarray(self.model.coefficients) + self.model.intercept
+        return 1.0 / (1.0 + np.exp(-z))
+
+
 def _newton_pass(data: DataFrame, beta: np.ndarray, d: int, label: str) -> tuple:
     """One distributed pass: weighted loss, gradient and Hessian of the log-likelihood at ``beta``.
 

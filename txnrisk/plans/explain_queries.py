@@ -33,9 +33,7 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logistic(inp):
-    model = models.fit_logistic(inp.train)
-    expr = model.probability()
-    return lambda df: df.withColumn("fraud_probability", expr)
+    return models.fit_logistic(inp.train).scorer()
 
 
 def kernel_shap(spark: SparkSession, data_dir: str) -> DataFrame:

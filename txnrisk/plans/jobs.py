@@ -80,8 +80,7 @@ def score_model(name: str, model, feats: DataFrame, keep=(C.ID,)) -> DataFrame:
 def model_scorer(name: str, model):
     """A scorer for the explainers: adds ``fraud_probability`` from ``features``."""
     if name == "logistic_regression":
-        expr = model.probability()
-        return lambda df: df.withColumn("fraud_probability", expr)
+        return model.scorer()
 
     def score(df: DataFrame) -> DataFrame:
         keep = [c for c in df.columns if c != "features"]
