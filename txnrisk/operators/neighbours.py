@@ -105,21 +105,19 @@ def _top_k(q_ids, q_x, r_ids, r_x, k: int, exclude_self: bool, cells: int = 262_
         if exclude_self:
             hit = qi[:, None] == r_ids[None, :]
             dd[hit] = np.inf
+        # Candidates: every entry within the row's k-th smallest distance, ties included, for all rows
+        # at once; then an exact (distance, id) sort of those candidates.
         if kk < m:
-            part = np.argpartition(dd, kk - 1, axis=1)[:, :kk]
+            kth = np.partition(dd, kk - 1, axis=1)[:, kk - 1]
+            width = int((dd <= kth[:, None]).sum(axis=1).max())
+            part = (np.argpartition(dd, width - 1, axis=1)[:, :width] if width < m
+                    else np.tile(np.arange(m), (c, 1)))
         else:
             part = np.tile(np.arange(m), (c, 1))
         pd2 = np.take_along_axis(dd, part, axis=1)
-        kth = pd2.max(axis=1)
-        tied = (dd <= kth[:, None]).sum(axis=1) > kk
-        order = np.lexsort((r_ids[part], pd2), axis=1)
+        order = np.lexsort((r_ids[part], pd2), axis=1)[:, :kk]
         sel = np.take_along_axis(part, order, axis=1)
         sel_d = np.take_along_axis(pd2, order, axis=1)
-        for row in np.nonzero(tied)[0]:
-            cand = np.nonzero(dd[row] <= kth[row])[0]
-            o = np.lexsort((r_ids[cand], dd[row, cand]))[:kk]
-            sel[row] = cand[o]
-            sel_d[row] = dd[row, cand[o]]
         ok = np.isfinite(sel_d)
         out_q.append(np.repeat(qi, kk)[ok.ravel()])
         out_r.append(r_ids[sel][ok])
@@ -236,9 +234,10 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
                 sq, sc = hit_q[s:s + OUTPUT_ROWS], hit_c[s:s + OUTPUT_ROWS]
                 out = b[["_id", *xcols]].iloc[sq].reset_index(drop=True)
                 out["_cell"] = cid[sc].astype("int32")
+                out["_ub"] = (bound + slack)[sq]
                 yield out
 
-    routed = q.mapInPandas(route, f"_id LONG, {xddl}, _cell INT").persist()
+    routed = q.mapInPandas(route, f"_id LONG, {xddl}, _cell INT, _ub DOUBLE").persist()
     q_counts = routed.groupBy("_cell").count().toPandas()
     n_rblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(cells, counts)}
     n_qblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(q_counts["_cell"], q_counts["count"])}
@@ -248,19 +247,25 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
     ref_units = (ref_cells.join(F.broadcast(plan), "_cell")
                  .withColumn("_rb", F.pmod(F.xxhash64(F.col("_id"), F.lit("rb")), F.col("_nr")).cast("int"))
                  .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)))
-                 .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(True).alias("_ref")))
+                 .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(None).cast("double").alias("_ub"),
+                         F.lit(True).alias("_ref")))
     query_units = (routed.join(F.broadcast(plan), "_cell")
                    .withColumn("_qb", F.pmod(F.xxhash64(F.col("_id"), F.lit("qb")), F.col("_nq")).cast("int"))
                    .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
-                   .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(False).alias("_ref")))
+                   .select("_cell", "_rb", "_qb", "_id", *xcols, "_ub", F.lit(False).alias("_ref")))
 
     def unit(pdf: pd.DataFrame) -> pd.DataFrame:
         ref = pdf[pdf["_ref"]]
         qq = pdf[~pdf["_ref"]]
-        oq, orr, od = _top_k(qq["_id"].to_numpy(dtype=np.int64), _cols(qq, dim),
-                             ref["_id"].to_numpy(dtype=np.int64), _cols(ref, dim), k, exclude_self)
-        return pd.DataFrame({"query_id": pd.Series(oq, dtype="int64"), "neighbour_id": pd.Series(orr, dtype="int64"),
-                             "distance": pd.Series(od, dtype="float64")})
+        q_ids = qq["_id"].to_numpy(dtype=np.int64)
+        oq, orr, od = _top_k(q_ids, _cols(qq, dim), ref["_id"].to_numpy(dtype=np.int64), _cols(ref, dim), k,
+                             exclude_self)
+        # A candidate farther than the query's upper bound on its k-th distance cannot be a neighbour.
+        ub = pd.Series(qq["_ub"].to_numpy(), index=q_ids)
+        keep = od <= ub.reindex(oq).to_numpy()
+        return pd.DataFrame({"query_id": pd.Series(oq[keep], dtype="int64"),
+                             "neighbour_id": pd.Series(orr[keep], dtype="int64"),
+                             "distance": pd.Series(od[keep], dtype="float64")})
 
     edges = ref_units.unionByName(query_units).groupBy("_cell", "_rb", "_qb").applyInPandas(unit, EDGE_SCHEMA)
     return _rank(edges, k)
