@@ -1,4 +1,4 @@
-"""Queries with an exact definition agree with their reference SQL, on regular and on odd data."""
+"""Queries with an exact definition agree with the SQL statement of the same result, on regular and on odd data."""
 
 from __future__ import annotations
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from txnrisk import config as C
 from txnrisk.operators import sampling
+from txnrisk.session import REUSE
 
 
 def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
@@ -117,7 +118,7 @@ def fit_logistic(train: DataFrame, C_: float = 1.0, max_iter: int = 1000, tol: f
 
     ship_package(train.sparkSession)
     data = with_balanced_weight(train, label) if class_weight == "balanced" else train.withColumn("_w", F.lit(1.0))
-    data = data.select("features", F.col(label).cast("double").alias(label), F.col("_w").cast("double")).persist()
+    data = data.select("features", F.col(label).cast("double").alias(label), F.col("_w").cast("double")).persist(REUSE)
     d = len(data.select("features").first()[0])
     beta = np.zeros(d + 1)
     reg = np.eye(d + 1)

@@ -1,18 +1,18 @@
 """Exact k-nearest-neighbour join over ``ARRAY<DOUBLE>`` feature columns.
 
-``knn(queries, reference, k)`` returns ``(query_id, neighbour_id, distance, rank)``
+``knn(queries, candidates, k)`` returns ``(query_id, neighbour_id, distance, rank)``
 with Euclidean distances computed from coordinate differences, and distance
 ties broken by the smaller neighbour id.
 
 Two plans, chosen by a checked size:
 
-* **Broadcast.** When the reference side is at most ``broadcast_rows`` rows it
+* **Broadcast.** When the candidate side is at most ``broadcast_rows`` rows it
   is shipped once to every task, and each task scores its own queries.
-* **Pivot cells.** Otherwise reference rows are assigned to the nearest of a
+* **Pivot cells.** Otherwise candidate rows are assigned to the nearest of a
   bounded set of sampled pivots. Cell sizes and radii (one small row per
   cell) bound every query's k-th neighbour distance from above and each
   cell's distances from below, so a query visits only cells that can hold a
-  neighbour. Cells are cut into blocks of at most ``block_rows`` reference
+  neighbour. Cells are cut into blocks of at most ``block_rows`` candidate
   rows and the queries visiting a cell into blocks of the same size, so no
   task holds an unbounded group, even when one cell holds a third of the data.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import uniform
-from txnrisk.session import ship_package
+from txnrisk.session import REUSE, ship_package
 
 EDGE_SCHEMA = "query_id LONG, neighbour_id LONG, distance DOUBLE"
 BROADCAST_ROWS = 20_000
@@ -35,6 +35,8 @@ BLOCK_ROWS = 4096
 MAX_PIVOTS = 2048
 # Rows per Arrow batch written by the routing step.
 OUTPUT_ROWS = 20_000
+# Cells searched per query in the first pass of the exact search.
+FIRST_PROBES = 3
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -69,7 +71,7 @@ def _cols(pdf: pd.DataFrame, dim: int) -> np.ndarray:
 
 
 def _top_k(q_ids, q_x, r_ids, r_x, k: int, exclude_self: bool, cells: int = 262_144):
-    """Per query, the k nearest reference rows by (distance, id), computed from differences.
+    """Per query, the k nearest candidate rows by (distance, id), computed from differences.
 
     Queries are processed in chunks whose distance matrix holds at most
     ``cells`` entries, in two reused buffers, accumulating squared coordinate
@@ -131,10 +133,10 @@ def _rank(edges: DataFrame, k: int) -> DataFrame:
     return edges.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def knn(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "txn_id", features: str = "features",
+def knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "txn_id", features: str = "features",
         exclude_self: bool = False, broadcast_rows: int = BROADCAST_ROWS, block_rows: int = BLOCK_ROWS,
         seed: int = 42, probes: int | None = None) -> DataFrame:
-    """Exact k nearest reference rows of every query row.
+    """Exact k nearest candidate rows of every query row.
 
     ``exclude_self`` skips the pair whose ids are equal, for a set searched
     against itself. ``probes`` turns the search approximate: each query then
@@ -142,13 +144,13 @@ def knn(queries: DataFrame, reference: DataFrame, k: int, id_col: str = "txn_id"
     the work per query whatever the data.
     """
     ship_package(queries.sparkSession)
-    first = reference.select(F.size(features).alias("d")).where(F.col("d") >= 0).limit(1).collect()
+    first = candidates.select(F.size(features).alias("d")).where(F.col("d") >= 0).limit(1).collect()
     if not first:
         return queries.sparkSession.createDataFrame([], EDGE_SCHEMA + ", rank INT")
     dim = int(first[0]["d"])
     xs = [F.col(features)[j].cast("double").alias(f"_x{j}") for j in range(dim)]
     q = queries.select(F.col(id_col).cast("long").alias("_id"), *xs)
-    r = reference.select(F.col(id_col).cast("long").alias("_id"), *xs)
+    r = candidates.select(F.col(id_col).cast("long").alias("_id"), *xs)
     n_ref = r.count()
     if n_ref == 0:
         return q.sparkSession.createDataFrame([], EDGE_SCHEMA + ", rank INT")
@@ -201,58 +203,47 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
             out["_dc"] = d[np.arange(len(cell)), cell]
             yield out
 
-    ref_cells = r.mapInPandas(assign, f"_id LONG, {xddl}, _cell INT, _dc DOUBLE").persist()
+    ref_cells = r.mapInPandas(assign, f"_id LONG, {xddl}, _cell INT, _dc DOUBLE").persist(REUSE)
     stats = ref_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("n"), F.max("_dc").alias("radius")).toPandas()
     cells = stats["_cell"].to_numpy(dtype=np.int64)
     counts = stats["n"].to_numpy(dtype=np.int64)
     radius = stats["radius"].to_numpy(dtype=np.float64)
     need = k + (1 if exclude_self else 0)
     bc_cells = spark.sparkContext.broadcast((pivots[cells], cells, counts, radius))
+    first = probes if probes is not None else FIRST_PROBES
+
+    def router(phase: str):
+        def route(batches):
+            pv, cid, cnt, rad = bc_cells.value
+            for b in batches:
+                if len(b) == 0:
+                    continue
+                x = _cols(b, dim)
+                d = _distances(x, pv)
+                upper = d + rad[None, :]
+                order = np.argsort(upper, axis=1)
+                csum = np.cumsum(cnt[order], axis=1)
+                idx = np.minimum((csum < need).sum(axis=1), len(cid) - 1)
+                bound = upper[np.arange(len(x)), order[np.arange(len(x)), idx]]
+                near = np.zeros(d.shape, dtype=bool)
+                np.put_along_axis(near, np.argsort(d, axis=1)[:, :first], True, axis=1)
+                if phase == "rest":
+                    found = b["_ua"].to_numpy(dtype=np.float64)
+                    bound = np.where(np.isnan(found), bound, np.minimum(bound, found))
+                slack = 1e-9 * (1.0 + np.abs(bound))
+                hit = (d - rad[None, :]) <= (bound + slack)[:, None]
+                hit = hit & near if phase == "first" else hit & ~near
+                hit_q, hit_c = np.nonzero(hit)
+                for s in range(0, len(hit_q), OUTPUT_ROWS):
+                    sq, sc = hit_q[s:s + OUTPUT_ROWS], hit_c[s:s + OUTPUT_ROWS]
+                    out = b[["_id", *xcols]].iloc[sq].reset_index(drop=True)
+                    out["_cell"] = cid[sc].astype("int32")
+                    out["_ub"] = (bound + slack)[sq]
+                    yield out
+
+        return route
 
-    def route(batches):
-        pv, cid, cnt, rad = bc_cells.value
-        for b in batches:
-            if len(b) == 0:
-                continue
-            x = _cols(b, dim)
-            d = _distances(x, pv)
-            upper = d + rad[None, :]
-            order = np.argsort(upper, axis=1)
-            csum = np.cumsum(cnt[order], axis=1)
-            idx = np.minimum((csum < need).sum(axis=1), len(cid) - 1)
-            bound = upper[np.arange(len(x)), order[np.arange(len(x)), idx]]
-            lower = d - rad[None, :]
-            slack = 1e-9 * (1.0 + np.abs(bound))
-            hit = lower <= (bound + slack)[:, None]
-            if probes is not None:
-                near = np.argsort(d, axis=1)[:, :probes]
-                keep = np.zeros_like(hit)
-                np.put_along_axis(keep, near, True, axis=1)
-                hit = hit & keep
-            hit_q, hit_c = np.nonzero(hit)
-            for s in range(0, len(hit_q), OUTPUT_ROWS):
-                sq, sc = hit_q[s:s + OUTPUT_ROWS], hit_c[s:s + OUTPUT_ROWS]
-                out = b[["_id", *xcols]].iloc[sq].reset_index(drop=True)
-                out["_cell"] = cid[sc].astype("int32")
-                out["_ub"] = (bound + slack)[sq]
-                yield out
-
-    routed = q.mapInPandas(route, f"_id LONG, {xddl}, _cell INT, _ub DOUBLE").persist()
-    q_counts = routed.groupBy("_cell").count().toPandas()
     n_rblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(cells, counts)}
-    n_qblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(q_counts["_cell"], q_counts["count"])}
-    plan = spark.createDataFrame([(c, n_rblocks.get(c, 1), n_qblocks.get(c, 1)) for c in n_rblocks],
-                                 "_cell INT, _nr INT, _nq INT")
-    # plan holds one row per cell: at most MAX_PIVOTS rows.
-    ref_units = (ref_cells.join(F.broadcast(plan), "_cell")
-                 .withColumn("_rb", F.pmod(F.xxhash64(F.col("_id"), F.lit("rb")), F.col("_nr")).cast("int"))
-                 .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)))
-                 .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(None).cast("double").alias("_ub"),
-                         F.lit(True).alias("_ref")))
-    query_units = (routed.join(F.broadcast(plan), "_cell")
-                   .withColumn("_qb", F.pmod(F.xxhash64(F.col("_id"), F.lit("qb")), F.col("_nq")).cast("int"))
-                   .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
-                   .select("_cell", "_rb", "_qb", "_id", *xcols, "_ub", F.lit(False).alias("_ref")))
 
     def unit(pdf: pd.DataFrame) -> pd.DataFrame:
         ref = pdf[pdf["_ref"]]
@@ -267,14 +258,40 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
                              "neighbour_id": pd.Series(orr[keep], dtype="int64"),
                              "distance": pd.Series(od[keep], dtype="float64")})
 
-    edges = ref_units.unionByName(query_units).groupBy("_cell", "_rb", "_qb").applyInPandas(unit, EDGE_SCHEMA)
-    return _rank(edges, k)
-
-
-def pairwise_brute_force(queries: pd.DataFrame, reference: pd.DataFrame, k: int, exclude_self: bool = False):
+    def search(queries: DataFrame, phase: str) -> DataFrame:
+        """Route queries to cells, cut cells and visiting queries into bounded blocks, search each block pair."""
+        routed = queries.mapInPandas(router(phase), f"_id LONG, {xddl}, _cell INT, _ub DOUBLE").persist(REUSE)
+        q_counts = routed.groupBy("_cell").count().toPandas()
+        n_qblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(q_counts["_cell"], q_counts["count"])}
+        plan = spark.createDataFrame([(c, n_rblocks.get(c, 1), n_qblocks.get(c, 1)) for c in n_rblocks],
+                                     "_cell INT, _nr INT, _nq INT")
+        # plan holds one row per cell: at most MAX_PIVOTS rows.
+        ref_units = (ref_cells.join(F.broadcast(plan), "_cell")
+                     .withColumn("_rb", F.pmod(F.xxhash64(F.col("_id"), F.lit("rb")), F.col("_nr")).cast("int"))
+                     .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)))
+                     .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(None).cast("double").alias("_ub"),
+                             F.lit(True).alias("_ref")))
+        query_units = (routed.join(F.broadcast(plan), "_cell")
+                       .withColumn("_qb", F.pmod(F.xxhash64(F.col("_id"), F.lit("qb")), F.col("_nq")).cast("int"))
+                       .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
+                       .select("_cell", "_rb", "_qb", "_id", *xcols, "_ub", F.lit(False).alias("_ref")))
+        return ref_units.unionByName(query_units).groupBy("_cell", "_rb", "_qb").applyInPandas(unit, EDGE_SCHEMA)
+
+    # First pass: each query's nearest cells. Its k-th distance there is a real upper bound on its
+    # k-th neighbour distance, far tighter than cell radii give.
+    first_edges = _rank(search(q, "first"), k).persist(REUSE)
+    if probes is not None:
+        return first_edges
+    found = (first_edges.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d"))
+             .where(F.col("_n") >= k).select(F.col("query_id").alias("_id"), F.col("_d").alias("_ua")))
+    rest = search(q.join(found, "_id", "left").withColumn("_ua", F.col("_ua").cast("double")), "rest")
+    return _rank(first_edges.drop("rank").unionByName(rest), k)
+
+
+def pairwise_brute_force(queries: pd.DataFrame, candidates: pd.DataFrame, k: int, exclude_self: bool = False):
     """Plain all-pairs search on small pandas inputs, for checking the distributed join."""
     oq, orr, od = _top_k(queries["id"].to_numpy(dtype=np.int64), _matrix(queries["x"]),
-                         reference["id"].to_numpy(dtype=np.int64), _matrix(reference["x"]), k, exclude_self)
+                         candidates["id"].to_numpy(dtype=np.int64), _matrix(candidates["x"]), k, exclude_self)
     return pd.DataFrame({"query_id": oq, "neighbour_id": orr, "distance": od})
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txnrisk import config as C
 from txnrisk.functions import balance_deltas, clean_money, dest_balance_error, orig_balance_error
 from txnrisk.operators import encoding, scaling
+from txnrisk.session import REUSE
 
 NUMERIC_FEATURES = [
     "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
@@ -138,7 +139,7 @@ class TxnPreprocessor:
         raise RuntimeError("the preprocessor must be fitted before it is applied")
 
     def fit(self, train: DataFrame) -> FittedPreprocessor:
-        feats = derived_features(train, keep=(), tolerance=self.tolerance).persist()
+        feats = derived_features(train, keep=(), tolerance=self.tolerance).persist(REUSE)
         try:
             if self.scaling_method == "robust":
                 stats = scaling.fit_robust(feats, NUMERIC_FEATURES, approx=self.approx_quantiles)

@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from txnrisk.session import REUSE
 
 BUCKET = "_bucket"
 
@@ -119,7 +120,7 @@ def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: list[f
     positions reach the driver. Returns ``{group: [q for p in probs]}``.
     """
     vc = (df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col)
-          .agg(F.count(F.lit(1)).alias("_c"))).persist()
+          .agg(F.count(F.lit(1)).alias("_c"))).persist(REUSE)
     try:
         return _quantiles_from_counts(df, vc, group_col, value_col, probs, rows_per_bucket)
     finally:

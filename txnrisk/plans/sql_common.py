@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the queries.
+"""SQL fragments shared by the SQL statements that define the queries' results.
 
 The fragments read the views ``transfers``, ``split_tags`` and
 ``incoming_transfers`` and are written for DuckDB.

@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 _SHIPPED: set = set()
@@ -34,3 +35,9 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("txnrisk", os.path.relpath(full, root)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+# Storage level of intermediate tables a job reads more than once. Disk-backed
+# blocks keep executor (and, in local mode, driver) heaps free for execution,
+# and a lost block is recomputed from its lineage.
+REUSE = StorageLevel.DISK_ONLY
