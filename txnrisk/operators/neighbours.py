@@ -65,6 +65,32 @@ def _distances(x: np.ndarray, y: np.ndarray, rows: int = 1024) -> np.ndarray:
     return out
 
 
+def _count_bound(upper: np.ndarray, counts: np.ndarray, need: int, head: int = 64) -> np.ndarray:
+    """Per row, the smallest u such that cells with upper bound <= u hold at least ``need`` rows.
+
+    Only the ``head`` smallest bounds of each row are sorted; rows they do not
+    cover fall back to a full sort.
+    """
+    rows = np.arange(len(upper))
+    m = upper.shape[1]
+    h = min(head, m)
+    part = np.argpartition(upper, h - 1, axis=1)[:, :h] if h < m else np.tile(np.arange(m), (len(upper), 1))
+    vals = np.take_along_axis(upper, part, axis=1)
+    order = np.argsort(vals, axis=1)
+    idx_sorted = np.take_along_axis(part, order, axis=1)
+    csum = np.cumsum(counts[idx_sorted], axis=1)
+    reach = (csum < need).sum(axis=1)
+    out = np.empty(len(upper))
+    ok = reach < h
+    out[ok] = np.take_along_axis(vals, order, axis=1)[rows[ok], reach[ok]]
+    if (~ok).any():
+        full = np.argsort(upper[~ok], axis=1)
+        cs = np.cumsum(counts[full], axis=1)
+        j = np.minimum((cs < need).sum(axis=1), m - 1)
+        out[~ok] = upper[~ok][np.arange(len(full)), full[np.arange(len(full)), j]]
+    return out
+
+
 def _cols(pdf: pd.DataFrame, dim: int) -> np.ndarray:
     """The coordinate columns ``_x0.._x{dim-1}`` as one float matrix (no per-row conversion)."""
     return pdf[[f"_x{j}" for j in range(dim)]].to_numpy(dtype=np.float64)
@@ -221,12 +247,12 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
                 x = _cols(b, dim)
                 d = _distances(x, pv)
                 upper = d + rad[None, :]
-                order = np.argsort(upper, axis=1)
-                csum = np.cumsum(cnt[order], axis=1)
-                idx = np.minimum((csum < need).sum(axis=1), len(cid) - 1)
-                bound = upper[np.arange(len(x)), order[np.arange(len(x)), idx]]
+                bound = _count_bound(upper, cnt, need)
                 near = np.zeros(d.shape, dtype=bool)
-                np.put_along_axis(near, np.argsort(d, axis=1)[:, :first], True, axis=1)
+                if first < d.shape[1]:
+                    np.put_along_axis(near, np.argpartition(d, first - 1, axis=1)[:, :first], True, axis=1)
+                else:
+                    near[:] = True
                 if phase == "rest":
                     found = b["_ua"].to_numpy(dtype=np.float64)
                     bound = np.where(np.isnan(found), bound, np.minimum(bound, found))
@@ -275,7 +301,10 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
                        .withColumn("_qb", F.pmod(F.xxhash64(F.col("_id"), F.lit("qb")), F.col("_nq")).cast("int"))
                        .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
                        .select("_cell", "_rb", "_qb", "_id", *xcols, "_ub", F.lit(False).alias("_ref")))
-        return ref_units.unionByName(query_units).groupBy("_cell", "_rb", "_qb").applyInPandas(unit, EDGE_SCHEMA)
+        # Spread the block pairs over enough tasks: their cost is CPU, not bytes.
+        parts = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        units = ref_units.unionByName(query_units).repartition(parts, "_cell", "_rb", "_qb")
+        return units.groupBy("_cell", "_rb", "_qb").applyInPandas(unit, EDGE_SCHEMA)
 
     # First pass: each query's nearest cells. Its k-th distance there is a real upper bound on its
     # k-th neighbour distance, far tighter than cell radii give.
