@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import config as C
-from txnrisk.operators import explain, models, resample, sampling, treeshap
+from txnrisk.operators import explain, models, resample, treeshap
 from txnrisk.operators.preprocess import NUMERIC_FEATURES
 from txnrisk.plans.metric_queries import scored_split_rows
 from txnrisk.plans.model_queries import model_inputs
