@@ -169,3 +169,16 @@ def test_kernel_weight_symmetry():
 
     assert kernel_weight(5, 1) == pytest.approx(kernel_weight(5, 4))
     assert math.isclose(kernel_weight(4, 2), 3 / (6 * 2 * 2))
+
+
+def test_lof_reuses_training_neighbours(spark):
+    pts = [0, 1, 1, 3, 7, 15, 15, 15, 40]
+    train = spark.createDataFrame([(i, [float(v)]) for i, v in enumerate(pts)], "txn_id LONG, features ARRAY<DOUBLE>")
+    queries = train.unionByName(spark.createDataFrame([(100, [2.0]), (101, [15.0])], "txn_id LONG, features ARRAY<DOUBLE>"))
+    fitted, edges = lof.fit(train, 2, return_edges=True)
+    for excl in (False, True):
+        fresh = {r[0]: r[1] for r in lof.score(queries, train, fitted, 2, exclude_self=excl).collect()}
+        reused = {r[0]: r[1] for r in lof.score(queries, train, fitted, 2, exclude_self=excl, train_edges=edges).collect()}
+        assert fresh.keys() == reused.keys()
+        for key in fresh:
+            assert reused[key] == pytest.approx(fresh[key], rel=1e-12)

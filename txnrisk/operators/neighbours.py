@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import uniform
-from txnrisk.session import REUSE, ship_package
+from txnrisk.session import reuse, ship_package
 
 EDGE_SCHEMA = "query_id LONG, neighbour_id LONG, distance DOUBLE"
 BROADCAST_ROWS = 20_000
@@ -229,7 +229,7 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
             out["_dc"] = d[np.arange(len(cell)), cell]
             yield out
 
-    ref_cells = r.mapInPandas(assign, f"_id LONG, {xddl}, _cell INT, _dc DOUBLE").persist(REUSE)
+    ref_cells = r.mapInPandas(assign, f"_id LONG, {xddl}, _cell INT, _dc DOUBLE").transform(reuse)
     stats = ref_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("n"), F.max("_dc").alias("radius")).toPandas()
     cells = stats["_cell"].to_numpy(dtype=np.int64)
     counts = stats["n"].to_numpy(dtype=np.int64)
@@ -286,7 +286,7 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
 
     def search(queries: DataFrame, phase: str) -> DataFrame:
         """Route queries to cells, cut cells and visiting queries into bounded blocks, search each block pair."""
-        routed = queries.mapInPandas(router(phase), f"_id LONG, {xddl}, _cell INT, _ub DOUBLE").persist(REUSE)
+        routed = queries.mapInPandas(router(phase), f"_id LONG, {xddl}, _cell INT, _ub DOUBLE").transform(reuse)
         q_counts = routed.groupBy("_cell").count().toPandas()
         n_qblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(q_counts["_cell"], q_counts["count"])}
         plan = spark.createDataFrame([(c, n_rblocks.get(c, 1), n_qblocks.get(c, 1)) for c in n_rblocks],
@@ -308,7 +308,7 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
 
     # First pass: each query's nearest cells. Its k-th distance there is a real upper bound on its
     # k-th neighbour distance, far tighter than cell radii give.
-    first_edges = _rank(search(q, "first"), k).persist(REUSE)
+    first_edges = _rank(search(q, "first"), k).transform(reuse)
     if probes is not None:
         return first_edges
     found = (first_edges.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d"))

@@ -11,7 +11,7 @@ from txnrisk.operators.preprocess import NUMERIC_FEATURES
 from txnrisk.plans.metric_queries import scored_split_rows
 from txnrisk.plans.model_queries import model_inputs
 from txnrisk.plans.sampling_queries import background_sample, explain_sample
-from txnrisk.session import REUSE
+from txnrisk.session import reuse
 
 
 def _explained(spark, data_dir, inp, max_samples: int = C.EXPLAIN_ROWS) -> DataFrame:
@@ -22,7 +22,7 @@ def _explained(spark, data_dir, inp, max_samples: int = C.EXPLAIN_ROWS) -> DataF
 def tree_shap(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Path-dependent Shapley values of the SMOTE-trained forest for the sampled test transactions."""
     inp = model_inputs(spark, data_dir)
-    balanced = resample.smote(inp.train).persist(REUSE)
+    balanced = resample.smote(inp.train).transform(reuse)
     forest = models.fit_forest(balanced, n_trees, max_depth)
     nodes = treeshap.forest_nodes(forest, spark)
     return treeshap.explain(_explained(spark, data_dir, inp), nodes, inp.fitted.feature_names)

@@ -17,7 +17,7 @@ from txnrisk import config as C
 from txnrisk.operators import explain, iforest, metrics, models, quality, ranking, resample, rows, sampling, treeshap
 from txnrisk.operators.preprocess import FittedPreprocessor, TxnPreprocessor
 from txnrisk.sources import files
-from txnrisk.session import REUSE
+from txnrisk.session import reuse
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def fit_models(train: DataFrame, names=KNOWN_MODELS, seed: int = C.SEED, rf_tree
         wanted.append(name)
     balanced = None
     if {"random_forest", "logistic_regression"} & set(wanted):
-        balanced = resample.smote(train, seed=seed).persist(REUSE)
+        balanced = resample.smote(train, seed=seed).transform(reuse)
         n_bal = balanced.count()
     for name in wanted:
         if name == "random_forest":
@@ -57,7 +57,7 @@ def fit_models(train: DataFrame, names=KNOWN_MODELS, seed: int = C.SEED, rf_tree
         else:
             n_trees = C.ISOLATION_FOREST["n_estimators"]
             nodes, psi = iforest.fit(train, n_trees, C.IFOREST_SAMPLE, seed)
-            nodes = nodes.persist(REUSE)
+            nodes = nodes.transform(reuse)
             scored = iforest.score(train, nodes, psi)
             s = scored.select(F.lit(0).alias("g"), (F.col("if_score") + 0.5).alias("s"))
             cut = ranking.exact_quantiles(s, "g", "s", [1.0 - C.ISOLATION_FOREST["contamination"]])[0][0]
@@ -164,18 +164,18 @@ def train_job(spark: SparkSession, transfers: DataFrame, store_dir: str, run_log
     """
     quality.required_columns(transfers)
     labelled = rows.labelled(rows.distinct_transactions(transfers))
-    split = sampling.stratified_split(labelled, seed=seed).persist(REUSE)
+    split = sampling.stratified_split(labelled, seed=seed).transform(reuse)
     train_rows = split.where(F.col(C.SPLIT) == "train")
     fitted = TxnPreprocessor().fit(train_rows)
-    train = fitted.feature_array(train_rows).persist(REUSE)
-    test = fitted.feature_array(split.where(F.col(C.SPLIT) == "test")).persist(REUSE)
+    train = fitted.feature_array(train_rows).transform(reuse)
+    test = fitted.feature_array(split.where(F.col(C.SPLIT) == "test")).transform(reuse)
     fitted_models = fit_models(train, names, seed)
     scores = None
     for name, m in fitted_models.items():
         s = score_model(name, m["model"], test, keep=(C.ID, C.LABEL)).select(
             F.lit(name).alias("model"), F.col(C.LABEL).alias("label"), F.col("fraud_probability").alias("score"))
         scores = s if scores is None else scores.unionByName(s)
-    evaluated = metrics.evaluate(scores).persist(REUSE)
+    evaluated = metrics.evaluate(scores).transform(reuse)
     metrics.quality_gate(evaluated, C.MIN_ROC_AUC, C.MIN_PR_AUC)
     best, _ = metrics.best_model(evaluated, list(fitted_models))
     save_store(spark, store_dir, fitted, fitted_models)

@@ -15,7 +15,7 @@ from txnrisk.functions import dest_balance_error, fixed_score, orig_balance_erro
 from txnrisk.operators import metrics, rows
 from txnrisk.plans.sql_common import DISTINCT_TRANSFERS, FIXED_SCORE, SPLIT_TRANSFERS, TEST_SCORES
 from txnrisk.sources import tables
-from txnrisk.session import REUSE
+from txnrisk.session import reuse
 
 STAND_IN_MODELS = ["fixed_scorer", "upstream_flag"]
 
@@ -37,7 +37,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the upstream rule flag against the label, per raw type and overall."""
     txns = rows.labelled(rows.distinct_transactions(tables.transfers(spark, data_dir)))
     pred = txns.select(C.TYPE, F.col(C.LABEL).alias("label"), flag_prediction().alias("prediction"))
-    per_type = metrics.confusion(pred, [C.TYPE]).persist(REUSE)
+    per_type = metrics.confusion(pred, [C.TYPE]).transform(reuse)
     total = per_type.agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")])
     out = per_type.select(F.lit("type").alias("grouping"), C.TYPE, "tn", "fp", "fn", "tp").unionByName(
         total.select(F.lit("all").alias("grouping"), F.lit(None).cast("string").alias(C.TYPE), "tn", "fp", "fn", "tp"))
@@ -124,7 +124,7 @@ BEST_F1_THRESHOLD_SQL = f"SELECT * FROM {_BEST}"
 
 def alarm_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test transactions alarmed at the tuned rule-score threshold."""
-    scores = scored_split_rows(spark, data_dir).persist(REUSE)
+    scores = scored_split_rows(spark, data_dir).transform(reuse)
     best = metrics.best_f1(metrics.pr_curve(scores))
     return metrics.alarm_rate(scores, best)
 
@@ -139,7 +139,7 @@ FROM {TEST_SCORES} s, b GROUP BY b.threshold
 
 def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule scores on every split transaction; alarms on test rows at the tuned threshold."""
-    scored = scored_split_rows(spark, data_dir, ("train", "test")).persist(REUSE)
+    scored = scored_split_rows(spark, data_dir, ("train", "test")).transform(reuse)
     best = metrics.best_f1(metrics.pr_curve(scored.where(F.col(C.SPLIT) == "test")))
     # best is a single row.
     joined = scored.crossJoin(F.broadcast(best.select("threshold")))

@@ -12,7 +12,7 @@ from txnrisk import config as C
 from txnrisk.operators import models, resample, rows
 from txnrisk.operators.preprocess import FittedPreprocessor, TxnPreprocessor
 from txnrisk.sources import tables
-from txnrisk.session import REUSE
+from txnrisk.session import reuse
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,10 @@ class ModelInputs:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     txns, tags = tables.transfers(spark, data_dir), tables.split_tags(spark, data_dir)
-    split = rows.with_supplied_split(txns, tags).where(F.col(C.SPLIT).isin("train", "test")).persist(REUSE)
+    split = rows.with_supplied_split(txns, tags).where(F.col(C.SPLIT).isin("train", "test")).transform(reuse)
     train_rows = rows.labelled(split.where(F.col(C.SPLIT) == "train"))
     fitted = TxnPreprocessor().fit(train_rows)
-    train = fitted.feature_array(train_rows).persist(REUSE)
+    train = fitted.feature_array(train_rows).transform(reuse)
     test_any = fitted.feature_array(split.where(F.col(C.SPLIT) == "test"))
     return ModelInputs(fitted, train, rows.labelled(test_any), test_any)
 
@@ -80,7 +80,7 @@ def smote_tomek(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Fraud probability of a 100-tree, depth-10 forest trained on SMOTE output, for every test row."""
     inp = model_inputs(spark, data_dir)
-    balanced = resample.smote(inp.train).persist(REUSE)
+    balanced = resample.smote(inp.train).transform(reuse)
     model = models.fit_forest(balanced, n_trees, max_depth)
     return models.fraud_probability(model, inp.test)
 

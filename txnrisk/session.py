@@ -41,3 +41,16 @@ def ship_package(spark: SparkSession) -> None:
 # blocks keep executor (and, in local mode, driver) heaps free for execution,
 # and a lost block is recomputed from its lineage.
 REUSE = StorageLevel.DISK_ONLY
+
+
+def reuse(df):
+    """Materialise an intermediate table that later steps read more than once.
+
+    The table is checkpointed into the shared checkpoint folder: the lineage
+    is cut, a lost executor does not lose it, and no cache entry keeps its
+    plan (and the broadcast tables inside) alive after the job is done.
+    """
+    from txnrisk.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
