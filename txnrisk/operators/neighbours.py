@@ -33,6 +33,8 @@ EDGE_SCHEMA = "query_id LONG, neighbour_id LONG, distance DOUBLE"
 BROADCAST_ROWS = 20_000
 BLOCK_ROWS = 4096
 MAX_PIVOTS = 2048
+# Average candidate rows per pivot cell.
+CELL_ROWS = 128
 # Rows per Arrow batch written by the routing step.
 OUTPUT_ROWS = 20_000
 # Cells searched per query in the first pass of the exact search.
@@ -208,7 +210,7 @@ def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, dim:
 def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: bool, block_rows: int,
                seed: int, probes: int | None, dim: int) -> DataFrame:
     spark = q.sparkSession
-    n_piv = int(min(MAX_PIVOTS, max(16, math.ceil(n_ref / 128))))
+    n_piv = int(min(MAX_PIVOTS, max(16, math.ceil(n_ref / CELL_ROWS))))
     pivots_df = (r.withColumn("_u", uniform(seed, "pivot", F.col("_id")))
                  .orderBy("_u", "_id").limit(n_piv).toPandas())
     pivots = _cols(pivots_df, dim)

@@ -115,15 +115,20 @@ def save_store(spark: SparkSession, store_dir: str, fitted: FittedPreprocessor,
     spark.createDataFrame([(i + 1, f, len(names)) for i, f in enumerate(names)],
                           "position INT, feature STRING, n_features INT").coalesce(1) \
         .write.mode("overwrite").parquet(f"{store_dir}/features")
-    spark.createDataFrame([(",".join(fitted_models),)], "models STRING").coalesce(1) \
+    spark.createDataFrame([(",".join(fitted_models), STORE_FORMAT)], "models STRING, format INT").coalesce(1) \
         .write.mode("overwrite").parquet(f"{store_dir}/complete")
 
 
+# Layout version of the model store; a store written with another layout counts as absent.
+STORE_FORMAT = 2
+
+
 def store_complete(spark: SparkSession, store_dir: str) -> bool:
     try:
-        return spark.read.parquet(f"{store_dir}/complete").count() == 1
+        rows = spark.read.parquet(f"{store_dir}/complete").collect()
     except Exception:  # a missing marker means an absent or unfinished store
         return False
+    return len(rows) == 1 and "format" in rows[0].asDict() and rows[0]["format"] == STORE_FORMAT
 
 
 def load_model(spark: SparkSession, store_dir: str, name: str):
