@@ -33,15 +33,16 @@ def list_column(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy(zero_copy_only=False), offsets
 
 
-def running_sum(df: DataFrame, groups: list[str], place: str, ties: list[str], amount: str, total: str) -> DataFrame:
+def running_sum(df: DataFrame, groups: list[str], place: str, ties: list[str], amount: str, total: str,
+                rows: int | None = None) -> DataFrame:
     """Add ``total``: the sum of ``amount`` up to and including the row, in order of ``place`` within its group.
 
     ``place`` lies in [0, 1) and is spread about evenly, so fixed cuts give
     ranges of similar size. Each range is summed by a task of its own, however
     large its group is; the sums of earlier ranges come from a table with one
-    row for each group and range.
+    row for each group and range. ``rows`` saves counting ``df``.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     ranges = max(1, math.ceil(rows / ROWS_PER_RANGE), df.sparkSession.sparkContext.defaultParallelism)
     cut = df.withColumn("__range", F.least(F.floor(F.col(place) * ranges), F.lit(ranges - 1)).cast("int"))
     sums = cut.groupBy(*groups, "__range").agg(F.sum(amount).alias("__sum"))

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.fingerprints import near_duplicates
+from txnrisk.llm.mixing import WORD, mix_sources
+from txnrisk.llm.quality_rules import fails, rule_ledger
 from txnrisk.llm.repeated_text import remove_repeated_text
+from txnrisk.llm.sharding import shuffle_into_shards
+from txnrisk.session import reuse
 from txnrisk.sources.tables import read_table
 
 
@@ -20,3 +24,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id of its near-duplicate group."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "fingerprint", F.col("component").alias("component_id"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into the mix, beside its source's size and target."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = reuse(read_table(spark, data_dir, "documents").select("doc_id", "source", size.alias("size")))
+    return mix_sources(sized).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 uniformly shuffled shards of equal row counts."""
+    placed = shuffle_into_shards(read_table(spark, data_dir, "documents"), 24)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measurements, the rules it fails and whether the current policy keeps it."""
+    ledger = rule_ledger(read_table(spark, data_dir, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         fails("base-1").alias("base_failed"), (~fails("strict-1")).alias("kept"), "failed", "n_lines", "n_capitals")
