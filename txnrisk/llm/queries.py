@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.chat import format_turns, read_back, text_part
 from txnrisk.llm.fingerprints import near_duplicates
 from txnrisk.llm.mixing import WORD, mix_sources
+from txnrisk.llm.page_text import extract_text
 from txnrisk.llm.quality_rules import fails, rule_ledger
 from txnrisk.llm.repeated_text import remove_repeated_text
 from txnrisk.llm.sharding import shuffle_into_shards
@@ -47,3 +49,13 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = rule_ledger(read_table(spark, data_dir, "documents"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          fails("base-1").alias("base_failed"), (~fails("strict-1")).alias("kept"), "failed", "n_lines", "n_capitals")
+
+
+def chat_digest(turns: DataFrame) -> DataFrame:
+    """Formats plain text turns and reports what a reader of the formatted conversations gets back."""
+    return read_back(format_turns(turns.withColumn("parts", text_part(F.col("text")))))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
