@@ -165,8 +165,8 @@ def read_back(formatted: DataFrame, conv_col: str = "conv_id", turn_col: str = "
 
     Parses every turn again and returns ``n_turns``, ``turns_sha256`` over role
     and text of all turns, ``loss_chars`` and ``loss_sha256`` over the text under
-    the loss mask, and ``formatted_chars``. Turns with equal numbers go in order
-    of their text. Digests are updated turn by turn, so memory doesn't grow with
+    the loss mask, and ``formatted_chars``. Turns without a number come first,
+    and turns with equal numbers go in order of their role and text. Digests are updated turn by turn, so memory doesn't grow with
     the length of a conversation.
     """
     rows = (formatted.select(conv_col, "formatted", "loss_from", "loss_to", turn_col)

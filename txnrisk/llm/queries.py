@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.chat import format_turns, read_back, text_part
 from txnrisk.llm.fingerprints import near_duplicates
+from txnrisk.llm.line_quality import LineField, score_quality, train_line_quality
 from txnrisk.llm.mixing import WORD, mix_sources
 from txnrisk.llm.page_text import extract_text
 from txnrisk.llm.quality_rules import fails, rule_ledger
@@ -59,3 +60,24 @@ def chat_digest(turns: DataFrame) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Documents that score less are rejected.
+QUALITY_THRESHOLD = 0.3
+
+
+def _held_out() -> Column:
+    """A fifth of all documents, by a checksum of their id, never trains the quality model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> LineField | None:
+    """The line model, fitted on the labelled documents that aren't held out."""
+    return train_line_quality(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and whether it passes."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, docs, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))

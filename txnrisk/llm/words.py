@@ -58,13 +58,13 @@ def range_hashes(values: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarr
 class Block:
     """Some texts, their words and where each text's words begin."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], separators: np.ndarray = SPACE):
         self.texts = texts
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         #: Position of each text in ``data``; one space stands between two texts.
         self.text_at = np.concatenate(([0], np.cumsum(lengths + 1)))
         self.data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-        edges = np.flatnonzero(np.diff(SPACE[self.data], prepend=True))
+        edges = np.flatnonzero(np.diff(separators[self.data], prepend=True))
         self.starts, self.ends = edges[0::2], edges[1::2]
         #: Text i has the words ``first[i]`` up to, not including, ``first[i + 1]``.
         self.first = np.searchsorted(self.starts, self.text_at)
@@ -84,14 +84,14 @@ class Block:
         return at[at <= last]
 
 
-def blocks(texts: list[bytes | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:
+def blocks(texts: list[bytes | None], limit: int = BLOCK_BYTES, separators: np.ndarray = SPACE) -> Iterator[tuple[int, Block]]:
     """Cut a list of texts (null: empty) into blocks; yields each block's offset in the list."""
     start, held = 0, 0
     for i, text in enumerate(texts):
         n = len(text or b"")
         if i > start and held + n > limit:
-            yield start, Block([t or b"" for t in texts[start:i]])
+            yield start, Block([t or b"" for t in texts[start:i]], separators)
             start, held = i, 0
         held += n
     if start < len(texts):
-        yield start, Block([t or b"" for t in texts[start:]])
+        yield start, Block([t or b"" for t in texts[start:]], separators)
