@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from html.parser import HTMLParser
+from dataclasses import dataclass
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,80 +43,111 @@ CHROME = frozenset("""ad ads advert advertisement adverts banner breadcrumb brea
 HEADER = frozenset(["header"])
 
 _NAME = re.compile(r"[a-z0-9]+")
+#: A comment, a tag with its attributes, or a declaration.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z!?][^>]*(?:>|\Z)""", re.DOTALL)
+_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Elements whose content is no markup, with the end that closes them.
+_RAW = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
+_ENDED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 
 
-class PageParser(HTMLParser):
-    """Blocks of text with the elements that they lie in."""
+@dataclass
+class Element:
+    """An open element: its tag, its path of blocks, and what lies around it."""
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []
+    tag: str
+    path: str = ""
+    in_main: bool = False
+    unread: bool = False
+    in_link: bool = False
+
+
+class Page:
+    """Blocks of text of a page with the elements that they lie in."""
+
+    def __init__(self, html: str):
+        self.stack = [Element("")]
+        #: Path, whether in the article, whether in an element that isn't read, text, and characters in links.
         self.blocks: list[tuple[str, bool, bool, str, int]] = []
         self.paths: dict[str, int] = {}
         self.pieces: list[str] = []
         self.link_chars = 0
-
-    def read(self, html: str) -> PageParser:
-        self.feed(html)
-        self.close()
-        self.end_block()
-        return self
-
-    def end_block(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            path = "/".join(label for tag, label, _ in self.stack if tag in BLOCKS)
-            self.blocks.append((path, any(tag in MAIN for tag, _, _ in self.stack), any(unread for _, _, unread in self.stack), text, self.link_chars))
-        self.pieces, self.link_chars = [], 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at = markup.end()
+            end, tag, attributes = markup.groups()
+            if not tag:
+                continue
+            tag = tag.lower()
+            if end:
+                self._end(tag)
+            elif tag in _RAW:
+                close = _RAW[tag].search(html, at)
+                at = close.end() if close else len(html)
+            else:
+                self._start(tag, attributes)
+        self._text(html[at:])
+        self._end_block()
+
+    def _text(self, data: str) -> None:
+        if data:
+            self.pieces.append(unescape(data) if "&" in data else data)
+            if self.stack[-1].in_link:
+                self.link_chars += len(data)
+
+    def _end_block(self) -> None:
+        if self.pieces:
+            text, inner = " ".join("".join(self.pieces).split()), self.stack[-1]
+            if text:
+                self.blocks.append((inner.path, inner.in_main, inner.unread, text, self.link_chars))
+            self.pieces, self.link_chars = [], 0
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.pieces.append(" ")
-        if tag in BLOCKS:
-            self.end_block()
-            self._close_implied(tag)
+        is_block = tag in BLOCKS
+        if is_block:
+            self._end_block()
+            self._close_implied(_ENDED_BY.get(tag, {"p"}))
         if tag in VOID:
             return
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        words = set(_NAME.findall(named.lower()))
-        in_main = any(t in MAIN for t, _, _ in self.stack)
-        header = not in_main and (tag in HEADER or bool(words & HEADER))
-        unread = tag in UNREAD or header or (tag not in MAIN and tag not in ("html", "body") and bool(words & CHROME))
-        self.stack.append((tag, f"{tag}.{named}" if named else tag, unread))
-        if tag in BLOCKS:
-            path = "/".join(label for t, label, _ in self.stack if t in BLOCKS)
+        around, named = self.stack[-1], ""
+        if "=" in attributes:
+            named = " ".join("".join(m) for m in _NAMED.findall(attributes))
+        words = set(_NAME.findall(named.lower())) if named else frozenset()
+        own = tag in UNREAD or (not around.in_main and (tag in HEADER or bool(words & HEADER)))
+        own = own or (bool(words & CHROME) and tag not in MAIN and tag not in ("html", "body"))
+        path = f"{around.path}/{tag}.{named}" if is_block and named else f"{around.path}/{tag}" if is_block else around.path
+        self.stack.append(Element(tag, path, around.in_main or tag in MAIN, around.unread or own, around.in_link or tag == "a"))
+        if is_block:
             self.paths[path] = self.paths.get(path, 0) + 1
 
-    def _close_implied(self, tag: str) -> None:
+    def _close_implied(self, ended: set[str]) -> None:
         """End the paragraph or list item that a new block ends without an end tag."""
-        ends = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}.get(tag, set()) | {"p"}
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] in ends:
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in ended:
                 del self.stack[i:]
-            elif self.stack[i][0] in BLOCKS:
+            elif self.stack[i].tag in BLOCKS:
                 return
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self.end_block()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
+    def _end(self, tag: str) -> None:
+        is_block = tag in BLOCKS
+        if is_block:
+            self._end_block()
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
-            if self.stack[i][0] in BLOCKS and tag not in BLOCKS:
+            if self.stack[i].tag in BLOCKS and not is_block:
                 return
 
-    def handle_data(self, data: str) -> None:
-        self.pieces.append(data)
-        if any(tag == "a" for tag, _, _ in self.stack):
-            self.link_chars += len(data)
-
 
 def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens of each page: its elements by path, and its texts outside the article by path and text."""
     for batch in batches:
         for host, page, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            parsed = PageParser().read(html or "")
+            parsed = Page(html or "")
             tokens = {(path, None): [n, 0, 0] for path, n in parsed.paths.items()}
             for path, in_main, _, text, link_chars in parsed.blocks:
                 element = tokens.setdefault((path, None), [1, 0, 0])
@@ -155,7 +187,7 @@ def site_templates(pages: DataFrame, support: float) -> DataFrame:
 
 def main_text(html: str, elements: set[str], links: set[str], fixed: set[str]) -> str:
     """Text of the slots that hold the article, given the site's template."""
-    blocks = PageParser().read(html).blocks
+    blocks = Page(html).blocks
     slots = []
     for path, in_main, unread, text, _ in blocks:
         slot = path

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.chat import format_turns, read_back, text_part
+from txnrisk.llm.decontamination import find_benchmark_texts
 from txnrisk.llm.fingerprints import near_duplicates
 from txnrisk.llm.line_quality import LineField, score_quality, train_line_quality
 from txnrisk.llm.mixing import WORD, mix_sources
 from txnrisk.llm.page_text import extract_text
+from txnrisk.llm.personal_data import KINDS, find_personal_data
 from txnrisk.llm.quality_rules import fails, rule_ledger
 from txnrisk.llm.repeated_text import remove_repeated_text
 from txnrisk.llm.sharding import shuffle_into_shards
@@ -81,3 +83,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = score_quality(docs, quality_model(spark, docs, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by kind as listed and then start, with commas between."""
+    order = F.array(*[F.lit(k) for k in KINDS])
+    ranked = F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of personal data that the strict rules find in every document, and all spans to redact."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list(F.col("strict")), 256).alias("base_sha256"),
+                        _span_list(F.concat("strict", "added")).alias("spans"), F.size("added").cast("long").alias("n_added"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how much of it they hold."""
+    return find_benchmark_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
