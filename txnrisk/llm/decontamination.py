@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ FIT_DOCUMENTS = 20_000
 #: Passages of the fit are this long.
 FIT_WORDS = 32
 
-LEAST_COSINE = 0.85
+LEAST_COSINE = 0.9
+#: Share of a candidate passage's words that the query must have too before the texts are aligned.
+LEAST_SHARED = 0.6
 #: Shares of an item's words, and of its answer's, that must be found in order.
 LEAST_COMMON = 0.7
 LEAST_ANSWER = 0.5
@@ -46,7 +49,7 @@ ANSWER_WORDS = 5
 #: Items that are searched for in one pass over the corpus.
 ITEMS_PER_PASS = 5000
 #: Passages that are compared with all queries at a time.
-ROWS = 1024
+ROWS = 256
 
 #: Everything but ASCII letters, digits and the bytes of other alphabets separates words.
 SEPARATORS = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
@@ -65,7 +68,8 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     counts = np.zeros((1 << TERM_BITS) + 1, np.int64)
     for batch in batches:
         for _, block in blocks(_lowered(batch.column(0).to_pylist()), separators=SEPARATORS):
-            pairs = np.unique(block.text_of_words() << TERM_BITS | _terms(block))
+            pairs = np.sort(block.text_of_words() << TERM_BITS | _terms(block))
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
             counts[:-1] += np.bincount(pairs & ((1 << TERM_BITS) - 1), minlength=1 << TERM_BITS)
             counts[-1] += len(block.texts)
     met = np.flatnonzero(counts)
@@ -146,11 +150,13 @@ def _place(terms: np.ndarray, at: np.ndarray, size: int, space: np.ndarray) -> n
 
 @dataclass
 class Item:
-    """A benchmark text: its id, its words and how many of them are its answer."""
+    """A benchmark text: its id, the places of its words, and the same for its answer."""
 
     id: object
-    words: list[int]
-    answer: int
+    n: int
+    places: dict[int, int]
+    n_answer: int
+    answer_places: dict[int, int]
 
 
 class Queries:
@@ -158,7 +164,7 @@ class Queries:
 
     def __init__(self, items: list[tuple[object, bytes]], space: np.ndarray):
         self.items: list[Item] = []
-        by_size: dict[int, tuple[list, list, list]] = {}
+        by_size: dict[int, tuple[list, list, list, list]] = {}
         for item_id, text in items:
             block = Block([text.lower()], SEPARATORS)
             n = int(block.n_words[0])
@@ -168,25 +174,32 @@ class Queries:
             last = Block([text.strip().rstrip(b".!?").replace(b"\n", b".").rpartition(b". ")[2].lower()], SEPARATORS).n_words[0]
             size = 1 << int(math.log2((n + 1) / 2))
             offsets = np.arange(size)
-            queries, of, where = by_size.setdefault(size, ([], [], []))
+            queries, query_terms, of, where = by_size.setdefault(size, ([], [], [], []))
             queries.append(_place(terms, offsets, size, space))
+            query_terms.append(terms[offsets[:, None] + offsets])
             of += [len(self.items)] * size
             where += offsets.tolist()
-            self.items.append(Item(item_id, words, min(n, max(ANSWER_WORDS, int(last)))))
-        self.by_size = {s: (np.vstack(q).T.copy(), np.array(of), np.array(where)) for s, (q, of, where) in by_size.items()}
+            answer = min(n, max(ANSWER_WORDS, int(last)))
+            self.items.append(Item(item_id, n, word_places(words), answer, word_places(words[-answer:])))
+        self.by_size = {s: (np.vstack(q).T.copy(), np.vstack(t), np.array(of), np.array(where)) for s, (q, t, of, where) in by_size.items()}
 
 
-def common_words(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, with the rows of the usual table as the bits of one number."""
+def word_places(words: list[int]) -> dict[int, int]:
+    """For each word, the places where it stands as the bits of a number."""
     places: dict[int, int] = {}
-    for i, word in enumerate(a):
+    for i, word in enumerate(words):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(a)) - 1
+    return places
+
+
+def common_words(places: dict[int, int], n: int, other: list[int]) -> int:
+    """Longest common subsequence of ``n`` words at ``places`` and another text; a bit for each column of the usual table."""
+    full = (1 << n) - 1
     row = full
-    for word in b:
-        if hit := row & places.get(word, 0):
+    for word in other:
+        if word in places and (hit := row & places[word]):
             row = (row + hit | row - hit) & full
-    return len(a) - row.bit_count()
+    return n - row.bit_count()
 
 
 def _search(queries, space):
@@ -196,15 +209,19 @@ def _search(queries, space):
         for batch in batches:
             rows = []
             for offset, block in blocks(_lowered(batch.column(1).to_pylist()), separators=SEPARATORS):
-                terms, words, best = _terms(block), block.word_hashes(), {}
-                for size, (vectors, of, where) in asked.by_size.items():
+                terms, words, text_of, best = _terms(block), block.word_hashes(), block.text_of_words(), {}
+                for size, (vectors, asked_terms, of, where) in asked.by_size.items():
                     at = _grid(block, size)
                     for lo in range(0, len(at), ROWS):
                         part = at[lo : lo + ROWS]
                         near = np.flatnonzero(_place(terms, part, size, table) @ vectors >= LEAST_COSINE)
                         passage, query = np.divmod(near, len(of))
-                        for start, item in set(zip((part[passage] - where[query]).tolist(), of[query].tolist(), strict=True)):
-                            _verify(asked.items[item], start, item, block, words, best)
+                        same = (terms[part[passage, None] + np.arange(size)][:, :, None] == asked_terms[query][:, None, :]).any(axis=2)
+                        passage, query = (x[same.sum(axis=1) >= LEAST_SHARED * size] for x in (passage, query))
+                        places = zip(text_of[part[passage]].tolist(), (part[passage] - where[query]).tolist(), of[query].tolist(), strict=True)
+                        for text, start, item in set(places):
+                            if best.get((text, item), (0.0,))[0] < 1:
+                                _verify(asked.items[item], item, text, start, block, words, best)
                 rows += [(offset + text, asked.items[item].id, *found) for (text, item), found in best.items()]
             if rows:
                 text, item, common, answer, start = zip(*rows, strict=True)
@@ -213,22 +230,34 @@ def _search(queries, space):
     return work
 
 
-def _verify(item: Item, start: int, nth: int, block: Block, words: np.ndarray, best: dict) -> None:
+def _verify(item: Item, nth: int, text: int, start: int, block: Block, words: np.ndarray, best: dict) -> None:
     """Keep the item's best place in each text, if its words and its answer are there in order."""
-    n = len(item.words)
-    text = int(np.searchsorted(block.first, max(start, 0) if start + n <= 0 else start + n // 2, side="right")) - 1
-    text = min(text, len(block.texts) - 1)
+    n = item.n
     slack = n // 4 + 1
     lo, hi = max(block.first[text], start - slack), min(block.first[text + 1], start + n + slack)
     around = words[lo:hi].tolist()
-    common = common_words(item.words, around) / n
+    common = common_words(item.places, n, around) / n
     if common < max(LEAST_COMMON, best.get((text, nth), (0.0,))[0]):
         return
-    answer = common_words(item.words[-item.answer :], around[-(item.answer + 2 * slack) :]) / item.answer
+    answer = common_words(item.answer_places, item.n_answer, around[-(item.n_answer + 2 * slack) :]) / item.n_answer
     if answer >= LEAST_ANSWER:
         best[text, nth] = (common, answer, int(max(start, lo) - block.first[text]))
 
 
+def _asked(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str, item_text_col: str, fit_documents: int) -> Iterator[tuple]:
+    """Queries of each pass and the latent space, ready for the workers."""
+    spark = docs.sparkSession
+    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
+    weights, n_texts = term_weights(texts)
+    space = latent_space(texts, weights, n_texts, fit_documents)
+    items = benchmark.where(F.col(item_text_col).isNotNull()).select(item_col, F.col(item_text_col).cast("binary"))
+    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
+    shared = spark.sparkContext.broadcast(space)
+    for i in range(passes):
+        part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == i).collect()
+        yield spark.sparkContext.broadcast(Queries([(r[0], bytes(r[1])) for r in part], space)), shared
+
+
 def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """Benchmark items that documents contain, also reworded.
@@ -240,20 +269,30 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     results. Letter case and punctuation don't matter. The benchmark is searched
     for in passes of bounded size over the whole corpus.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    weights, n_texts = term_weights(texts)
-    space = latent_space(texts, weights, n_texts, fit_documents)
     kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item {benchmark.schema[item_col].dataType.simpleString()}"
-    items = benchmark.where(F.col(item_text_col).isNotNull()).select(item_col, F.col(item_text_col).cast("binary"))
-    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
-    found, shared = [], spark.sparkContext.broadcast(space)
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == i).collect()
-        queries = spark.sparkContext.broadcast(Queries([(r[0], bytes(r[1])) for r in part], space))
-        found.append(map_batches(docs.select(id_col, F.col(text_col).cast("binary")), _search(queries, shared),
-                                 f"{kinds}, common double, answer double, start_word long"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out.withColumnsRenamed({"id": id_col, "item": item_col})
+    rows = docs.select(id_col, F.col(text_col).cast("binary"))
+    found = [map_batches(rows, _search(*asked), f"{kinds}, common double, answer double, start_word long")
+             for asked in _asked(docs, benchmark, text_col, item_col, item_text_col, fit_documents)]
+    return reduce(DataFrame.union, found).withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def drop_benchmark_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                         item_text_col: str = "text", fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+    """The rows of ``docs`` in which ``find_benchmark_texts`` would find nothing, with all their columns."""
+    def clean(asked):
+        search = _search(*asked)
+
+        def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.binary())
+                numbered = pa.record_batch({"id": np.arange(len(batch)), "text": texts})
+                keep = np.ones(len(batch), bool)
+                for found in search([numbered]):
+                    keep[found.column(0).to_numpy()] = False
+                yield batch.filter(pa.array(keep))
+        return work
+
+    kept = docs
+    for asked in _asked(docs, benchmark, text_col, item_col, item_text_col, fit_documents):
+        kept = map_batches(kept, clean(asked), docs.schema)
+    return kept

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.session import ship_package
 
@@ -16,7 +17,7 @@ from txnrisk.session import ship_package
 ROWS_PER_RANGE = 1_000_000
 
 
-def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package shipped to the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(work, schema)

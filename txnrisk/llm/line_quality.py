@@ -192,6 +192,11 @@ def train_line_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     return fit_field(features, np.concatenate(sizes), lengths, np.array([r.label for r in lines]))
 
 
+def _scores(field: LineField | None, texts: list[bytes | None]) -> Iterator[np.ndarray]:
+    for _, block in blocks(texts):
+        yield field.scores(*line_features(block)) if field else np.full(len(block.texts), 0.5)
+
+
 def score_quality(docs: DataFrame, field: LineField | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``score``, the probability that the document is good.
 
@@ -200,9 +205,18 @@ def score_quality(docs: DataFrame, field: LineField | None, id_col: str = "doc_i
     """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [field.scores(*line_features(b)) if field else np.full(len(b.texts), 0.5) for _, b in blocks(batch.column(1).to_pylist())]
-            yield pa.record_batch({"id": batch.column(0), "score": np.concatenate([np.empty(0), *found])})
+            yield pa.record_batch({"id": batch.column(0), "score": np.concatenate([np.empty(0), *_scores(field, batch.column(1).to_pylist())])})
 
     kind = docs.schema[id_col].dataType.simpleString()
     out = map_batches(docs.select(id_col, F.col(text_col).cast("binary")), work, f"id {kind}, score double")
     return out.withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, field: LineField | None, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` gives at least ``threshold``, with all their columns."""
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(np.concatenate([np.empty(0), *_scores(field, texts)]) >= threshold))
+
+    return map_batches(docs, work, docs.schema)
