@@ -39,6 +39,9 @@ SKETCH_ROWS = 2
 SEGMENT_BITS = 20
 _SPREAD = np.array([0x9E3779B97F4A7C15, 0xA0761D6478BD642F], np.uint64)
 
+#: Bytes of text within which repeated windows are settled at once.
+SETTLED_BYTES = 4_000_000
+
 #: Anchors that a task holds before it sends its counts on.
 HELD_ANCHORS = 4_000_000
 
@@ -87,7 +90,7 @@ def _partition_sketch(size: int, bits: int):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for _, block in blocks(batch.column(0).to_pylist()):
+            for _, block in blocks(batch.column(0).to_pylist(), SETTLED_BYTES):
                 held.append(_anchors(block, size)[3])
                 n += len(held[-1])
                 if n >= HELD_ANCHORS:
@@ -141,7 +144,7 @@ def _candidates(size: int, bits: int, sketch):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(i).to_numpy() for i in (0, 1)]
-            for offset, block in blocks(batch.column(2).to_pylist()):
+            for offset, block in blocks(batch.column(2).to_pylist(), SETTLED_BYTES):
                 words, at, anchors, _ = _anchors(block, size)
                 at = at[_estimated_repeated(anchors, sketch.value, bits)]
                 if not len(at):

@@ -17,7 +17,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Bytes of text that one block holds at most; a longer text gets a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 _BASE = 0xC2B2AE3D27D4EB4F
 _powers = np.ones(1, np.uint64)
