@@ -19,21 +19,23 @@ BUCKET = "_bucket"
 
 # Target number of rows per range; ranges are sorted inside one task each.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
-    return int(min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket)))))
+    return max(1, math.ceil(n / max(1, rows_per_bucket)))
 
 
 def _search(bounds: Column, value: Column, size: int) -> Column:
-    """Number of ``bounds`` entries <= ``value`` (bounds sorted ascending), by binary search."""
+    """Number of ``bounds`` entries <= ``value`` (bounds sorted ascending), by binary search.
+
+    ``size`` is the most entries that any row's bounds have; rows may have fewer.
+    """
     if size == 0:
         return F.lit(0)
     steps = max(1, math.ceil(math.log2(size + 1)))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(steps)),
-        F.struct(F.lit(0).alias("lo"), F.lit(size).alias("hi")),
+        F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi")),
         lambda acc, _: F.when(acc["lo"] >= acc["hi"], acc).otherwise(
             F.when(
                 F.element_at(bounds, ((acc["lo"] + acc["hi"]) / 2).cast("int") + 1) <= value,
@@ -44,7 +46,7 @@ def _search(bounds: Column, value: Column, size: int) -> Column:
     )
 
 
-def add_range_bucket(df: DataFrame, group_cols: list[str], order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+def add_range_bucket(df: DataFrame, group_cols: list[str], order_col: str, rows_per_bucket: int | None = None,
                      uniform: bool = False) -> DataFrame:
     """Add ``_bucket``: a range id of ``order_col`` within each group, ascending.
 
@@ -54,13 +56,13 @@ def add_range_bucket(df: DataFrame, group_cols: list[str], order_col: str, rows_
     """
     counts = df.groupBy(*group_cols).count() if group_cols else df.agg(F.count(F.lit(1)).alias("count"))
     n_max = counts.agg(F.max("count")).first()[0] or 0
-    b = _bucket_count(n_max, rows_per_bucket)
+    b = _bucket_count(n_max, rows_per_bucket or ROWS_PER_BUCKET)
     if b == 1:
         return df.withColumn(BUCKET, F.lit(0))
     if uniform:
         return df.withColumn(BUCKET, F.least(F.floor(F.col(order_col) * F.lit(b)), F.lit(b - 1)).cast("int"))
     probs = [i / b for i in range(1, b)]
-    agg = F.percentile_approx(F.col(order_col), probs, 10_000).alias("_bounds")
+    agg = F.percentile_approx(F.col(order_col), probs, max(10_000, 10 * b)).alias("_bounds")
     if group_cols:
         bounds = df.groupBy(*group_cols).agg(agg)
         with_bounds = df.join(F.broadcast(bounds), group_cols, "left")
@@ -77,7 +79,7 @@ def running_totals(
     order_cols: list[str],
     sum_cols: list[str],
     descending: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     uniform: bool = False,
     prefix: str = "cum_",
 ) -> DataFrame:
@@ -103,7 +105,7 @@ def running_totals(
     )
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     w = Window.partitionBy(*group_cols, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # offsets has one row per (group, range): at most groups x MAX_BUCKETS rows.
+    # offsets has one row per (group, range): groups x ranges rows, a range for every two million rows.
     out = work.join(F.broadcast(offsets), [*group_cols, BUCKET], "left")
     out = out.withColumns({f"{prefix}{c}": F.col(f"_off_{c}") + F.sum(c).over(w) for c in sum_cols})
     drop = [BUCKET] + [f"_off_{c}" for c in sum_cols] + (["_neg_key"] if descending else [])
@@ -111,7 +113,7 @@ def running_totals(
 
 
 def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: list[float],
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> dict:
+                    rows_per_bucket: int | None = None) -> dict:
     """Exact p-quantiles of ``value_col`` per group, interpolated linearly at position p*(n-1).
 
     Nulls are ignored and equal values count with their multiplicity. Values
@@ -156,7 +158,7 @@ def _quantiles_from_counts(df, vc, group_col, value_col, probs, rows_per_bucket)
 
 
 def smallest_k(df: DataFrame, group_cols: list[str], key_col: str, tie_col: str, quota: DataFrame | dict | int,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int | None = None) -> DataFrame:
     """Rows with the ``quota`` smallest ``(key_col, tie_col)`` within each group.
 
     ``key_col`` is a uniform draw in [0, 1), so the ranges are fixed cuts.
@@ -179,7 +181,7 @@ def smallest_k(df: DataFrame, group_cols: list[str], key_col: str, tie_col: str,
 
 
 def global_rank(df: DataFrame, group_cols: list[str], key_col: str, tie_col: str,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``_rank``: 1-based position by uniform ``key_col`` (ties by ``tie_col``) within each group."""
     ones = df.withColumn("_one", F.lit(1))
     ranked = running_totals(ones, group_cols, [key_col, tie_col], ["_one"], rows_per_bucket=rows_per_bucket,
