@@ -124,7 +124,7 @@ def alarm_rate(scores: DataFrame, thresholds: DataFrame, group_cols=(), score: s
     agg = joined.groupBy(*g).agg(F.first("threshold").alias("threshold"),
                                  F.count_if(F.col(score) >= F.col("threshold")).alias("alarms"),
                                  F.count(F.lit(1)).alias("rows"))
-    return agg.select(*g, "threshold", "alarms", "rows", (F.col("alarms") / F.col("rows").cast("double")).alias("alarm_rate"))
+    return agg.select(*g, "threshold", "alarms", "rows", F.try_divide(F.col("alarms").cast("double"), F.col("rows").cast("double")).alias("alarm_rate"))
 
 
 def evaluate(scores: DataFrame, group_col: str = "model", label: str = "label", score: str = "score",

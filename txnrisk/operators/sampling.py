@@ -61,10 +61,17 @@ def random_split(df: DataFrame, test_size: float = C.TEST_SIZE, seed: int = C.SE
     return ranked.withColumn(C.SPLIT, F.when(F.col("_rank") <= n_test, "test").otherwise("train")).drop("_u", "_rank")
 
 
+# Samples up to this size fit one task.
+SMALL_SAMPLE = 10_000
+
+
 def sample_rows(df: DataFrame, k: int, seed: int = C.SEED, purpose: str = "sample", key: str = C.ID,
                 group_cols=()) -> DataFrame:
     """Exactly min(k, n) rows (per group) chosen uniformly without replacement."""
     drawn = df.withColumn("_u", uniform(seed, purpose, F.col(key)))
+    if not group_cols and k <= SMALL_SAMPLE:
+        # The same rows, by keeping the k smallest of each task instead of ranking the table.
+        return drawn.orderBy("_u", key).limit(int(k)).drop("_u")
     return ranking.smallest_k(drawn, list(group_cols), "_u", key, int(k)).drop("_u", "_rank")
 
 

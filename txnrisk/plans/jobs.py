@@ -73,7 +73,7 @@ def score_model(name: str, model, feats: DataFrame, keep=(C.ID,)) -> DataFrame:
     if name in ("random_forest", "logistic_regression"):
         return models.fraud_probability(model, feats, keep=keep)
     nodes, psi, cut = model
-    scored = iforest.score(feats, nodes, psi, keep=[k for k in keep if k != C.ID])
+    scored = iforest.score(feats, nodes, psi, id_col=keep[0], keep=keep[1:])
     flag = F.when(F.col("if_score") + F.lit(0.5) > F.lit(cut), 1.0).otherwise(0.0)
     return scored.select(*keep, flag.alias("fraud_probability"), flag.cast("int").alias("prediction"))
 
@@ -99,6 +99,8 @@ def model_scorer(name: str, model):
 
 def save_store(spark: SparkSession, store_dir: str, fitted: FittedPreprocessor, fitted_models: dict) -> None:
     """Save preprocessor statistics, each model and the feature list; a marker written last completes it."""
+    # Until the last line, an earlier store at this place counts as unfinished.
+    _mark_store(spark, store_dir, [], 0)
     fitted.save(spark, f"{store_dir}/preprocessor")
     for name, m in fitted_models.items():
         target = f"{store_dir}/models/{name}"
@@ -115,7 +117,11 @@ def save_store(spark: SparkSession, store_dir: str, fitted: FittedPreprocessor,
     spark.createDataFrame([(i + 1, f, len(names)) for i, f in enumerate(names)],
                           "position INT, feature STRING, n_features INT").coalesce(1) \
         .write.mode("overwrite").parquet(f"{store_dir}/features")
-    spark.createDataFrame([(",".join(fitted_models), STORE_FORMAT)], "models STRING, format INT").coalesce(1) \
+    _mark_store(spark, store_dir, list(fitted_models), STORE_FORMAT)
+
+
+def _mark_store(spark: SparkSession, store_dir: str, names: list[str], layout: int) -> None:
+    spark.createDataFrame([(",".join(names), layout)], "models STRING, format INT").coalesce(1) \
         .write.mode("overwrite").parquet(f"{store_dir}/complete")
 
 

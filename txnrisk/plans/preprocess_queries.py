@@ -10,7 +10,6 @@ from txnrisk.operators import encoding, rows, scaling
 from txnrisk.operators.preprocess import NUMERIC_FEATURES, TxnPreprocessor
 from txnrisk.plans.sql_common import DEST_ERROR, DISTINCT_TRANSFERS, ORIG_ERROR, SPLIT_TRANSFERS
 from txnrisk.sources import tables
-from txnrisk.session import reuse
 
 MONEY = C.MONEY_COLUMNS
 
@@ -20,7 +19,7 @@ def _split_txns(spark, data_dir) -> DataFrame:
 
 
 def _scaled(spark, data_dir, method: str, approx: bool = False) -> DataFrame:
-    txns = _split_txns(spark, data_dir).transform(reuse)
+    txns = _split_txns(spark, data_dir)
     train = txns.where(F.col(C.SPLIT) == "train")
     if method == "robust":
         stats = scaling.fit_robust(train, MONEY, approx=approx)
@@ -68,7 +67,7 @@ SCALE_ROBUST_SQL = _scale_sql("quantile_cont({c}, 0.5)", "quantile_cont({c}, 0.7
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing money values replaced by the training mean."""
-    txns = _split_txns(spark, data_dir).transform(reuse)
+    txns = _split_txns(spark, data_dir)
     means = scaling.fit_means(txns.where(F.col(C.SPLIT) == "train"), MONEY)
     return scaling.impute_means(txns, means, keep=[C.ID])
 
@@ -82,7 +81,7 @@ IMPUTE_MEAN_SQL = (
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing types replaced by the most frequent training type."""
-    txns = _split_txns(spark, data_dir).transform(reuse)
+    txns = _split_txns(spark, data_dir)
     mode = scaling.fit_mode(txns.where(F.col(C.SPLIT) == "train"), C.TYPE)
     return txns.select(C.ID, F.coalesce(F.col(C.TYPE), F.lit(mode).cast("string")).alias(C.TYPE))
 
@@ -100,7 +99,7 @@ def _train_vocab(txns: DataFrame) -> list[str]:
 
 def encode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type one-hot encoded with the training vocabulary; unseen and null give zeros."""
-    txns = _split_txns(spark, data_dir).transform(reuse)
+    txns = _split_txns(spark, data_dir)
     vocab = _train_vocab(txns)
     return txns.select(C.ID, encoding.onehot_array(C.TYPE, vocab).alias("onehot"),
                        encoding.names_array(C.TYPE, vocab).alias("vocabulary"))
@@ -117,7 +116,7 @@ FROM {DISTINCT_TRANSFERS} t, {_TRAIN_VOCAB}
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with type replaced by its sorted-vocabulary index; unseen values fail."""
-    txns = _split_txns(spark, data_dir).transform(reuse)
+    txns = _split_txns(spark, data_dir)
     vocab = _train_vocab(txns)
     train = txns.where(F.col(C.SPLIT) == "train")
     return train.select(C.ID, encoding.index_column(C.TYPE, vocab, "error").alias("type_index"))
@@ -131,7 +130,7 @@ FROM {SPLIT_TRANSFERS} t, {_TRAIN_VOCAB} WHERE split = 'train'
 
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type replaced by its training-vocabulary index, -1 for unseen or null."""
-    txns = _split_txns(spark, data_dir).transform(reuse)
+    txns = _split_txns(spark, data_dir)
     vocab = _train_vocab(txns)
     return txns.select(C.ID, encoding.index_column(C.TYPE, vocab, "minus_one").alias("type_index"))
 

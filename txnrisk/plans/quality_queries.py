@@ -76,7 +76,7 @@ WITH s AS (SELECT split, isFraud FROM {SPLIT_TRANSFERS}),
 c AS (SELECT 'all' AS split, isFraud, count(*) AS rows FROM s GROUP BY isFraud
       UNION ALL SELECT split, isFraud, count(*) FROM s WHERE split IS NOT NULL GROUP BY split, isFraud)
 SELECT split, isFraud, rows::BIGINT AS rows,
-  sum(CASE WHEN isFraud = 1 THEN rows END) OVER (PARTITION BY split)::DOUBLE
+  sum(CASE WHEN isFraud = 1 THEN rows ELSE 0 END) OVER (PARTITION BY split)::DOUBLE
     / nullif(sum(CASE WHEN isFraud IN (0, 1) THEN rows END) OVER (PARTITION BY split), 0) AS fraud_rate
 FROM c
 """
