@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_matches_sql
+from txnrisk.plans import activity_queries as aq
 from txnrisk.plans import feature_queries as fq
 from txnrisk.plans import metric_queries as mq
 from txnrisk.plans import preprocess_queries as pq
@@ -12,6 +13,10 @@ from txnrisk.plans import quality_queries as qq
 from txnrisk.plans import sampling_queries as sq
 
 CASES = [
+    (aq.account_activity, aq.ACCOUNT_ACTIVITY_SQL),
+    (aq.cashout_trail, aq.CASHOUT_TRAIL_SQL),
+    (aq.drift_report, aq.DRIFT_REPORT_SQL),
+    (pq.feature_label_select, pq.FEATURE_LABEL_SELECT_SQL),
     (fq.type_risk_summary, fq.TYPE_RISK_SUMMARY_SQL),
     (fq.balance_deltas, fq.BALANCE_DELTAS_SQL),
     (fq.orig_balance_error_query, fq.ORIG_BALANCE_ERROR_SQL),

@@ -89,9 +89,9 @@ class FittedPreprocessor:
         tail = [F.col(label)] if label and label in df.columns else []
         return base.select(*keep, *cols, *tail)
 
-    def feature_array(self, df: DataFrame, keep=(C.ID,), label: str | None = C.LABEL) -> DataFrame:
-        """``keep``, ``features`` (array of doubles in ``feature_names`` order, nulls filled) and the label."""
-        t = self.transform(df, keep=keep, label=label, fill_missing=True)
+    def feature_array(self, df: DataFrame, keep=(C.ID,), label: str | None = C.LABEL, fill_missing: bool = True) -> DataFrame:
+        """``keep``, ``features`` (array of doubles in ``feature_names`` order) and the label, if ``df`` has one."""
+        t = self.transform(df, keep=keep, label=label, fill_missing=fill_missing)
         parts = [F.array(*[F.col(f) for f in NUMERIC_FEATURES])]
         if self.encoding_method == "onehot":
             parts.append(F.col("type_onehot"))

@@ -177,7 +177,14 @@ def preprocess_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.transform(txns)
 
 
-_FEATURE_EXPRS = {
+def feature_label_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature list for every distinct transaction, with missing values left null, and the label after it."""
+    fitted = fitted_preprocessor(spark, data_dir)
+    txns = rows.distinct_transactions(tables.transfers(spark, data_dir))
+    return fitted.feature_array(txns, fill_missing=False)
+
+
+FEATURE_EXPRS = {
     "amount": "CASE WHEN isnan(amount) THEN NULL ELSE amount END",
     "oldbalanceOrg": "CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END",
     "newbalanceOrig": "CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END",
@@ -189,7 +196,7 @@ _FEATURE_EXPRS = {
     "dest_balance_error": f"{DEST_ERROR}::DOUBLE",
 }
 _FEATS = "(SELECT txn_id, split, isFraud, type, " + ", ".join(
-    f"{e} AS {f}" for f, e in _FEATURE_EXPRS.items()) + f" FROM {SPLIT_TRANSFERS})"
+    f"{e} AS {f}" for f, e in FEATURE_EXPRS.items()) + f" FROM {SPLIT_TRANSFERS})"
 _FIT_STATS = "(SELECT " + ", ".join(
     f"quantile_cont({f}, 0.5) AS c_{f}, CASE WHEN quantile_cont({f}, 0.75) - quantile_cont({f}, 0.25) = 0 THEN 1.0 "
     f"ELSE quantile_cont({f}, 0.75) - quantile_cont({f}, 0.25) END AS s_{f}" for f in NUMERIC_FEATURES
@@ -210,3 +217,7 @@ PREPROCESS_APPLY_SQL = (
     + ", list_transform(v, lambda x: CASE WHEN t.type = x THEN 1.0 ELSE 0.0 END::DOUBLE) AS type_onehot, isFraud"
     + f" FROM {_FEATS} t, st, voc"
 )
+
+FEATURE_LABEL_SELECT_SQL = (
+    "SELECT txn_id, list_concat([" + ", ".join(NUMERIC_FEATURES) + f"], type_onehot) AS features, isFraud FROM ({PREPROCESS_APPLY_SQL})"
+)
