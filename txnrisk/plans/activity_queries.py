@@ -13,6 +13,7 @@ from txnrisk.operators import ranking, rows
 from txnrisk.operators.preprocess import NUMERIC_FEATURES, derived_features
 from txnrisk.plans.preprocess_queries import FEATURE_EXPRS
 from txnrisk.plans.sql_common import SPLIT_TRANSFERS
+from txnrisk.session import reuse
 from txnrisk.sources import tables
 
 
@@ -77,8 +78,8 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     values = [F.struct(F.lit(f).alias("feature"), F.col(f).alias("number"), F.lit(None).cast("string").alias("word")) for f in NUMERIC_FEATURES]
     values.append(F.struct(F.lit(C.TYPE).alias("feature"), F.lit(None).cast("double").alias("number"), F.col(C.TYPE).alias("word")))
     # One row for each distinct value of each feature from here on.
-    counts = both.select("is_new", F.inline(F.array(*values))).groupBy("feature", "number", "word").agg(
-        F.count_if(F.col("is_new") == 0).alias("old"), F.count_if(F.col("is_new") == 1).alias("new"))
+    counts = reuse(both.select("is_new", F.inline(F.array(*values))).groupBy("feature", "number", "word").agg(
+        F.count_if(F.col("is_new") == 0).alias("old"), F.count_if(F.col("is_new") == 1).alias("new")))
     missing = F.col("number").isNull() & F.col("word").isNull()
     totals = counts.groupBy("feature").agg(
         F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows"),
