@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from txnrisk.operators import explain, iforest, neighbours, resample
+from txnrisk.operators import explain, iforest, neighbours, resample, treeshap
 
 
 def _frame(spark, X, labels=None):
@@ -76,3 +76,19 @@ def test_quartile_bins_match_numpy(spark):
         assert b["std"] == pytest.approx(sel.std(), abs=1e-9)
     assert bins["lower"].iloc[0] == pytest.approx(vals.min())
     assert bins["upper"].iloc[-1] == pytest.approx(vals.max())
+
+
+def test_isolation_forest_attributions_add_up_to_the_path_length(spark):
+    rng = np.random.default_rng(11)
+    X = rng.normal(size=(300, 4)).round(1)  # rounding makes values that equal thresholds' neighbours
+    X[:, 3] = 1.0
+    df = _frame(spark, X)
+    nodes, psi = iforest.fit(df, n_trees=20, sample_size=64, seed=3)
+    nodes = nodes.checkpoint()
+    found = treeshap.explain(df, iforest.path_length_nodes(nodes), ["a", "b", "c", "same"]).toPandas()
+    score = iforest.score(df, nodes, psi).toPandas().set_index("txn_id").if_score
+    length = -np.log2(score + 0.5) * iforest.average_path([psi])[0]
+    total = found.groupby("txn_id").shap_value.sum() + found.base_value.iloc[0]
+    assert found.base_value.nunique() == 1
+    assert np.allclose(total, length.loc[total.index], atol=1e-9)
+    assert (found[found.feature == "same"].shap_value == 0).all()

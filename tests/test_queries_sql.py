@@ -15,6 +15,8 @@ from txnrisk.plans import sampling_queries as sq
 CASES = [
     (aq.account_activity, aq.ACCOUNT_ACTIVITY_SQL),
     (aq.cashout_trail, aq.CASHOUT_TRAIL_SQL),
+    (aq.velocity_features, aq.VELOCITY_FEATURES_SQL),
+    (aq.fraud_rings, aq.FRAUD_RINGS_SQL),
     (aq.drift_report, aq.DRIFT_REPORT_SQL),
     (pq.feature_label_select, pq.FEATURE_LABEL_SELECT_SQL),
     (fq.type_risk_summary, fq.TYPE_RISK_SUMMARY_SQL),

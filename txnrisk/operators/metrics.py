@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators import ranking
+from txnrisk.session import reuse
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +101,7 @@ def best_f1(curve: DataFrame, group_cols=()) -> DataFrame:
     """
     g = list(group_cols)
     f1 = F.lit(2.0) * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall") + F.lit(F1_EPS))
-    pts = curve.select(*g, "threshold", "precision", "recall", f1.alias("f1"))
+    pts = reuse(curve.select(*g, "threshold", "precision", "recall", f1.alias("f1")))
     best_val = pts.groupBy(*g).agg(F.max("f1").alias("_best_f1"))
     best = (pts.join(F.broadcast(best_val), g) if g else pts.crossJoin(F.broadcast(best_val))) \
         .where(F.col("f1") == F.col("_best_f1"))
@@ -130,14 +131,23 @@ def alarm_rate(scores: DataFrame, thresholds: DataFrame, group_cols=(), score: s
 def evaluate(scores: DataFrame, group_col: str = "model", label: str = "label", score: str = "score",
              cut: float = 0.5) -> DataFrame:
     """ROC-AUC, PR-AUC, F1, precision, recall and the confusion counts per model, prediction at score >= cut."""
-    scores = scores.select(group_col, label, score)
-    pred = scores.withColumn("prediction", (F.col(score) >= F.lit(cut)).cast("int"))
-    conf = with_prf(confusion(pred, [group_col], label, "prediction"))
-    auc = roc_auc(scores, [group_col], label, score)
-    ap = average_precision(scores, [group_col], label, score)
-    out = conf.join(auc, group_col, "left").join(ap, group_col, "left")
-    return out.select(group_col, "roc_auc", "pr_auc", "f1_score", "precision", "recall",
-                      *[F.col(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")])
+    # One row for each model and distinct score; every metric follows from their running totals.
+    counts = reuse(score_counts(scores, [group_col], label, score))
+    running = ranking.running_totals(counts, [group_col], [score], ["pos", "neg"]).join(
+        F.broadcast(_totals(counts, [group_col])), group_col)
+    pos, neg = F.col("pos"), F.col("neg")
+    tp, fp = F.col("P") - F.col("cum_pos") + pos, F.col("N") - F.col("cum_neg") + neg
+    flagged, passed = F.col(score) >= F.lit(cut), F.col(score) < F.lit(cut)
+    count = lambda which, n: F.coalesce(F.sum(F.when(which, n)), F.lit(0)).cast("long")
+    out = running.groupBy(group_col).agg(
+        F.first("P").alias("P"), F.first("N").alias("N"),
+        F.sum(pos.cast("double") * (F.col("cum_neg") - neg + neg / F.lit(2.0))).alias("_below"),
+        F.sum(pos * _div0(tp, tp + fp)).alias("_area"),
+        count(passed, neg).alias("tn"), count(flagged, neg).alias("fp"), count(passed, pos).alias("fn"), count(flagged, pos).alias("tp"))
+    has_both = (F.col("P") > 0) & (F.col("N") > 0)
+    return with_prf(out).select(
+        group_col, F.when(has_both, F.col("_below") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
+        F.when(F.col("P") > 0, F.col("_area") / F.col("P")).alias("pr_auc"), "f1_score", "precision", "recall", "tn", "fp", "fn", "tp")
 
 
 def quality_gate(evaluated: DataFrame, min_roc_auc: float | None = 0.90, min_pr_auc: float | None = 0.3,

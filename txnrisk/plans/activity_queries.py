@@ -1,4 +1,4 @@
-"""Account activity over the whole log, money trails, and drift of new traffic."""
+"""Account activity over the whole log, money trails, fraud rings, and drift of new traffic."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk import config as C
 from txnrisk.functions import clean_money
 from txnrisk.operators import ranking, rows
+from txnrisk.operators.components import components
 from txnrisk.operators.preprocess import NUMERIC_FEATURES, derived_features
 from txnrisk.plans.preprocess_queries import FEATURE_EXPRS
 from txnrisk.plans.sql_common import SPLIT_TRANSFERS
@@ -66,6 +67,66 @@ QUALIFY row_number() OVER (PARTITION BY t.txn_id ORDER BY c.step, c.txn_id) = 1
 """
 
 
+def velocity_features(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """For each transaction, how much its sender sent and its recipient received in the ``hours`` before its own.
+
+    Windows run over hourly totals, a row for each account and hour, so that an
+    account with very many transactions is no larger than any other.
+    """
+    log = reuse(_log(spark, data_dir, C.STEP, "nameOrig", "nameDest", "amount"))
+    out = log.select(C.ID, C.STEP, "nameOrig", "nameDest")
+    for role, account in (("sender", "nameOrig"), ("recipient", "nameDest")):
+        before = Window.partitionBy(account).orderBy(C.STEP).rangeBetween(-hours, -1)
+        hourly = log.dropna(subset=[account, C.STEP]).groupBy(account, C.STEP).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(clean_money(F.col("amount"))).alias("total"))
+        past = hourly.select(account, C.STEP, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(f"{role}_count"),
+                             F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias(f"{role}_amount"))
+        out = out.join(past, [account, C.STEP], "left")
+    return out.select(C.ID, "sender_count", "sender_amount", "recipient_count", "recipient_amount")
+
+
+_PAST = """SELECT l.txn_id, count(p.txn_id) AS n, coalesce(sum(p.amount), 0)::DOUBLE AS total
+  FROM log l LEFT JOIN log p ON p.{account} = l.{account} AND p.step BETWEEN l.step - 24 AND l.step - 1
+  WHERE l.{account} IS NOT NULL AND l.step IS NOT NULL GROUP BY l.txn_id"""
+VELOCITY_FEATURES_SQL = f"""
+WITH log AS MATERIALIZED (SELECT * FROM {_LOG}),
+s AS ({_PAST.format(account="nameOrig")}), r AS ({_PAST.format(account="nameDest")})
+SELECT txn_id, s.n AS sender_count, s.total AS sender_amount, r.n AS recipient_count, r.total AS recipient_amount
+FROM log LEFT JOIN s USING (txn_id) LEFT JOIN r USING (txn_id)
+"""
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that frauds connect, directly or through others, with their ring and its frauds.
+
+    A ring bears its smallest account name.
+    """
+    known = rows.distinct_transactions(tables.transfers(spark, data_dir).select(C.ID, C.LABEL, "nameOrig", "nameDest", "amount"))
+    frauds = reuse(known.where(F.col(C.LABEL) == 1).dropna(subset=["nameOrig", "nameDest"]))
+    linked = components(frauds.select(F.col("nameOrig").alias("a"), F.col("nameDest").alias("b")))
+    accounts = frauds.select(F.explode(F.array("nameOrig", "nameDest")).alias("account")).distinct()
+    members = reuse(accounts.join(linked, F.col("account") == F.col("node"), "left")
+                    .select("account", F.coalesce("component", "account").alias("ring")))
+    money = frauds.join(members, F.col("nameOrig") == F.col("account")).groupBy("ring").agg(
+        F.count(F.lit(1)).alias("ring_frauds"), F.coalesce(F.sum(clean_money(F.col("amount"))), F.lit(0.0)).alias("ring_amount"))
+    sizes = members.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_accounts"))
+    return members.join(sizes.join(money, "ring"), "ring").select("account", "ring", "ring_accounts", "ring_frauds", "ring_amount")
+
+
+FRAUD_RINGS_SQL = """
+WITH RECURSIVE frauds AS MATERIALIZED (
+  SELECT nameOrig, nameDest, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount
+  FROM (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY txn_id) = 1)
+  WHERE isFraud = 1 AND nameOrig IS NOT NULL AND nameDest IS NOT NULL),
+ends AS (SELECT nameOrig AS a, nameDest AS b FROM frauds UNION SELECT nameDest, nameOrig FROM frauds),
+reach AS (SELECT a, a AS b FROM ends UNION SELECT reach.a, ends.b FROM reach JOIN ends ON reach.b = ends.a),
+members AS (SELECT a AS account, min(b) AS ring, count(*) AS ring_accounts FROM reach GROUP BY a),
+money AS (SELECT ring, count(*) AS ring_frauds, coalesce(sum(amount), 0)::DOUBLE AS ring_amount
+  FROM frauds JOIN members ON account = nameOrig GROUP BY ring)
+SELECT account, ring, ring_accounts, ring_frauds, ring_amount FROM members JOIN money USING (ring)
+"""
+
+
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of new traffic lies from the rows that the models were trained on.
 

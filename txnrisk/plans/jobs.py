@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,12 +200,21 @@ def train_job(spark: SparkSession, transfers: DataFrame, store_dir: str, run_log
     return evaluated.withColumn("is_best", F.col("model") == F.lit(best))
 
 
+# Models explained by their trees: the fraud probability of the random forest, and
+# the path length of the Isolation Forest, from which its flag follows.
+TREE_MODELS = ("random_forest", "isolation_forest")
+
+
+def tree_nodes(spark: SparkSession, name: str, model) -> pd.DataFrame:
+    """Node table of a fitted forest for Tree SHAP."""
+    return treeshap.forest_nodes(model, spark) if name == "random_forest" else iforest.path_length_nodes(model[0])
+
+
 def explain_model(spark, name: str, model, rows_: DataFrame, background_pool: DataFrame,
                   fitted: FittedPreprocessor, seed: int = C.SEED) -> DataFrame:
-    """Shapley values of one model: Tree SHAP for the forest, Kernel SHAP against a background otherwise."""
-    if name == "random_forest":
-        nodes = treeshap.forest_nodes(model, spark)
-        return treeshap.explain(rows_.select(C.ID, "features"), nodes, fitted.feature_names)
+    """Shapley values of one model: Tree SHAP for the forests, Kernel SHAP against a background otherwise."""
+    if name in TREE_MODELS:
+        return treeshap.explain(rows_, tree_nodes(spark, name, model), fitted.feature_names)
     background = sampling.sample_rows(background_pool, C.BACKGROUND_ROWS, seed, "background")
     return explain.kernel_shap(rows_, background, model_scorer(name, model), fitted.feature_names)
 
@@ -246,9 +256,8 @@ def batch_explain(spark: SparkSession, incoming: DataFrame, store_dir: str, mode
     fitted = load_preprocessor(spark, store_dir)
     m = load_model(spark, store_dir, model)
     feats = fitted.feature_array(rows.distinct_transactions(incoming), label=None)
-    if model == "random_forest":
-        nodes = treeshap.forest_nodes(m, spark)
-        attributions = treeshap.explain(feats, nodes, fitted.feature_names)
+    if model in TREE_MODELS:
+        attributions = treeshap.explain(feats, tree_nodes(spark, model, m), fitted.feature_names)
     else:
         if background is None:
             raise ValueError("a background sample is needed to explain a non-tree model")
