@@ -38,6 +38,26 @@ def test_knn_matches_brute_force(spark, exclude_self, broadcast_rows, block_rows
     assert (got.groupby("query_id")["distance"].apply(lambda s: s.is_monotonic_increasing)).all()
 
 
+def test_neighbours_among_many_identical_rows(spark):
+    """A third of the rows are copies, more than a block holds; ties still go to the smallest ids."""
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(900, 2))
+    X[::3] = 0.5
+    df = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(X)], "txn_id LONG, features ARRAY<DOUBLE>")
+    got = neighbours.knn(df, df, 5, exclude_self=True, broadcast_rows=0, block_rows=50).toPandas().sort_values(["query_id", "rank"])
+    points = pd.DataFrame({"id": range(900), "x": list(X)})
+    want = neighbours.pairwise_brute_force(points, points, 5, True).sort_values(["query_id", "distance", "neighbour_id"])
+    assert (got[["query_id", "neighbour_id"]].to_numpy() == want[["query_id", "neighbour_id"]].to_numpy()).all()
+
+
+def test_approximate_neighbours_find_nearly_all(spark):
+    X = np.random.default_rng(5).normal(size=(6000, 4))
+    df = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(X)], "txn_id LONG, features ARRAY<DOUBLE>")
+    some = df.where("txn_id % 20 = 0")
+    pairs = [neighbours.knn(some, df, 10, probes=p).select("query_id", "neighbour_id") for p in (8, None)]
+    assert pairs[0].intersect(pairs[1]).count() >= 0.9 * pairs[1].count()
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(1)
     vals = np.concatenate([np.round(rng.exponential(100, 2000), 1), np.zeros(700)])

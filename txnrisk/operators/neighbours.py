@@ -9,12 +9,17 @@ Two plans, chosen by a checked size:
 * **Broadcast.** When the candidate side is at most ``broadcast_rows`` rows it
   is shipped once to every task, and each task scores its own queries.
 * **Pivot cells.** Otherwise candidate rows are assigned to the nearest of a
-  bounded set of sampled pivots. Cell sizes and radii (one small row per
+  set of sampled pivots. Cell sizes and radii (one small row per
   cell) bound every query's k-th neighbour distance from above and each
   cell's distances from below, so a query visits only cells that can hold a
   neighbour. Cells are cut into blocks of at most ``block_rows`` candidate
   rows and the queries visiting a cell into blocks of the same size, so no
   task holds an unbounded group, even when one cell holds a third of the data.
+
+In large tables both the number of pivots and the size of a cell grow with the
+square root of the number of rows, which balances finding the cells against
+searching them. Of identical candidates only the few of smallest id can ever be
+neighbours, so the others are left out before the search.
 """
 
 from __future__ import annotations
@@ -32,9 +37,11 @@ from txnrisk.session import reuse, ship_package
 EDGE_SCHEMA = "query_id LONG, neighbour_id LONG, distance DOUBLE"
 BROADCAST_ROWS = 20_000
 BLOCK_ROWS = 4096
-MAX_PIVOTS = 2048
-# Average candidate rows per pivot cell.
+# Average candidate rows per pivot cell, until PIVOT_FACTOR times the root of the rows gives fewer cells.
 CELL_ROWS = 128
+PIVOT_FACTOR = 4
+# Distances between rows and pivots that a task holds at a time.
+HELD_DISTANCES = 2_000_000
 # Rows per Arrow batch written by the routing step.
 OUTPUT_ROWS = 20_000
 # Cells searched per query in the first pass of the exact search.
@@ -155,6 +162,20 @@ def _top_k(q_ids, q_x, r_ids, r_x, k: int, exclude_self: bool, cells: int = 262_
     return np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_d)
 
 
+def _slices(batches, n_pivots: int):
+    """The batches' rows in parts small enough to measure against all pivots."""
+    rows = max(1, HELD_DISTANCES // n_pivots)
+    for b in batches:
+        for s in range(0, len(b), rows):
+            yield b.iloc[s:s + rows]
+
+
+def _possible_neighbours(r: DataFrame, need: int, xcols: list[str]) -> DataFrame:
+    """The ``need`` smallest ids of each set of identical rows; ties never go to the others."""
+    same = Window.partitionBy(*xcols).orderBy("_id")
+    return r.withColumn("_nth", F.row_number().over(same)).where(F.col("_nth") <= need).drop("_nth")
+
+
 def _rank(edges: DataFrame, k: int) -> DataFrame:
     """Keep each query's k best candidates and number them 1..k (a query holds a bounded candidate list)."""
     w = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
@@ -168,8 +189,8 @@ def knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "txn_id
 
     ``exclude_self`` skips the pair whose ids are equal, for a set searched
     against itself. ``probes`` turns the search approximate: each query then
-    visits only its ``probes`` nearest cells (by pivot distance), which bounds
-    the work per query whatever the data.
+    visits only its ``probes`` nearest cells (by pivot distance), however many
+    could hold a neighbour.
     """
     ship_package(queries.sparkSession)
     first = candidates.select(F.size(features).alias("d")).where(F.col("d") >= 0).limit(1).collect()
@@ -184,7 +205,7 @@ def knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "txn_id
         return q.sparkSession.createDataFrame([], EDGE_SCHEMA + ", rank INT")
     if n_ref <= broadcast_rows and probes is None:
         return _knn_broadcast(q, r, k, exclude_self, dim)
-    return _knn_cells(q, r, n_ref, k, exclude_self, block_rows, seed, probes, dim)
+    return _knn_cells(q, r, k, exclude_self, block_rows, seed, probes, dim)
 
 
 def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, dim: int) -> DataFrame:
@@ -207,22 +228,23 @@ def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, dim:
         Window.partitionBy("query_id").orderBy("distance", "neighbour_id")))
 
 
-def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: bool, block_rows: int,
+def _knn_cells(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, block_rows: int,
                seed: int, probes: int | None, dim: int) -> DataFrame:
     spark = q.sparkSession
-    n_piv = int(min(MAX_PIVOTS, max(16, math.ceil(n_ref / CELL_ROWS))))
+    need = k + (1 if exclude_self else 0)
+    xcols = [f"_x{j}" for j in range(dim)]
+    r = _possible_neighbours(r, need, xcols).transform(reuse)
+    n_ref = r.count()
+    n_piv = max(16, math.ceil(min(n_ref / CELL_ROWS, PIVOT_FACTOR * math.sqrt(n_ref))))
     pivots_df = (r.withColumn("_u", uniform(seed, "pivot", F.col("_id")))
                  .orderBy("_u", "_id").limit(n_piv).toPandas())
     pivots = _cols(pivots_df, dim)
-    xcols = [f"_x{j}" for j in range(dim)]
     xddl = ", ".join(f"{c} DOUBLE" for c in xcols)
     bc_piv = spark.sparkContext.broadcast(pivots)
 
     def assign(batches):
         pv = bc_piv.value
-        for b in batches:
-            if len(b) == 0:
-                continue
+        for b in _slices(batches, len(pv)):
             x = _cols(b, dim)
             d = _distances(x, pv)
             cell = d.argmin(axis=1)
@@ -236,16 +258,13 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
     cells = stats["_cell"].to_numpy(dtype=np.int64)
     counts = stats["n"].to_numpy(dtype=np.int64)
     radius = stats["radius"].to_numpy(dtype=np.float64)
-    need = k + (1 if exclude_self else 0)
     bc_cells = spark.sparkContext.broadcast((pivots[cells], cells, counts, radius))
     first = probes if probes is not None else FIRST_PROBES
 
     def router(phase: str):
         def route(batches):
             pv, cid, cnt, rad = bc_cells.value
-            for b in batches:
-                if len(b) == 0:
-                    continue
+            for b in _slices(batches, len(pv)):
                 x = _cols(b, dim)
                 d = _distances(x, pv)
                 upper = d + rad[None, :]
@@ -293,7 +312,7 @@ def _knn_cells(q: DataFrame, r: DataFrame, n_ref: int, k: int, exclude_self: boo
         n_qblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(q_counts["_cell"], q_counts["count"])}
         plan = spark.createDataFrame([(c, n_rblocks.get(c, 1), n_qblocks.get(c, 1)) for c in n_rblocks],
                                      "_cell INT, _nr INT, _nq INT")
-        # plan holds one row per cell: at most MAX_PIVOTS rows.
+        # plan holds one row per cell.
         ref_units = (ref_cells.join(F.broadcast(plan), "_cell")
                      .withColumn("_rb", F.pmod(F.xxhash64(F.col("_id"), F.lit("rb")), F.col("_nr")).cast("int"))
                      .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)))
