@@ -92,3 +92,10 @@ def test_isolation_forest_attributions_add_up_to_the_path_length(spark):
     assert found.base_value.nunique() == 1
     assert np.allclose(total, length.loc[total.index], atol=1e-9)
     assert (found[found.feature == "same"].shap_value == 0).all()
+
+
+def test_identical_synthetic_rows_are_neighbours(spark):
+    """Two equal rows without ids are nearest to each other, so the normal row beside them makes no pair with them."""
+    rows = [(None, [0.0], 1), (None, [0.0], 1), (1, [0.1], 0), (2, [5.0], 0), (3, [5.1], 0)]
+    df = spark.createDataFrame(rows, "txn_id LONG, features ARRAY<DOUBLE>, isFraud INT")
+    assert resample.tomek_clean(df).count() == 5
