@@ -182,3 +182,11 @@ def test_lof_reuses_training_neighbours(spark):
         assert fresh.keys() == reused.keys()
         for key in fresh:
             assert reused[key] == pytest.approx(fresh[key], rel=1e-12)
+
+
+def test_encoders_take_any_number_of_categories(spark):
+    rows = spark.range(12_000).select("id", F.concat(F.lit("k"), F.col("id")).alias("type"))
+    vocab = encoding.fit_vocabulary(rows, "type")
+    assert rows.select(encoding.index_column("type", vocab).alias("i")).distinct().count() == len(vocab) == 12_000
+    one = rows.where("id in (0, 7, 11999)").select("type", encoding.onehot_array("type", vocab).alias("o")).collect()
+    assert all(len(r.o) == 12_000 and sum(r.o) == 1 and r.o[vocab.index(r.type)] == 1 for r in one)

@@ -10,6 +10,7 @@ from txnrisk.plans import job_queries as jq
 from txnrisk.plans import jobs
 from txnrisk.plans import outlier_queries as oq
 from txnrisk.sources import files, tables
+from txnrisk.streaming import streams
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,28 @@ def test_flagged_outliers_are_all_explained(spark, sf001):
 def test_scored_table_survives_the_round_trip_and_alarms_only_test_rows(spark, sf001):
     out = jq.scored_sink(spark, sf001).toPandas()
     assert len(out) and out[out.split == "train"].alarm.sum() == 0
+
+
+def test_outlier_job_writes_its_table_and_summary(spark, sf001):
+    result = jq.run_outlier_job(spark, sf001, n_trees=20)
+    scored = result["scored"].toPandas()
+    assert scored.txn_id.is_unique and set(scored.split) == {"train", "test"}
+    summary = spark.read.schema(result["summary"].schema).json(f"{result['out_dir']}/summary").first()
+    assert summary == result["summary"].first()
+    assert (summary.n_train, summary.n_test) == ((scored.split == "train").sum(), (scored.split == "test").sum())
+    assert summary.input_file.endswith("transfers.parquet") and summary.lof.n_neighbors == 35
+    for detector, score, alarm in (("iforest", "if_score", "if_alarm"), ("lof", "lof_score", "lof_alarm")):
+        want = (scored.split == "test") & (scored[score] >= summary[detector].threshold)
+        assert (scored[alarm] == want).all() and want.any()
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf001, trained):
+    base = tables.fresh_dir(spark, "stream")
+    incoming = tables.incoming_transfers(spark, sf001)
+    for part in (0, 1):
+        incoming.where(F.col("txn_id") % 2 == part).write.mode("append").parquet(f"{base}/landing")
+        streamed = streams.stream_score(spark, f"{base}/landing", trained[0], f"{base}/sink", f"{base}/progress")
+    batch = jobs.batch_predict(spark, incoming, trained[0], "random_forest").select("txn_id", "fraud_probability")
+    both = streamed.select("txn_id", F.col("fraud_probability").alias("p")).toPandas().merge(batch.toPandas(), on="txn_id", how="outer")
+    assert len(both) == incoming.select("txn_id").distinct().count()
+    assert (both.p - both.fraud_probability).abs().max() < 1e-9 and both.notna().all(axis=None)

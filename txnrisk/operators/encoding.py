@@ -1,25 +1,27 @@
 """Categorical encoders with vocabularies fitted on training rows.
 
-A vocabulary is the sorted set of distinct values of one column: a few
-entries, collected once with a size guard, then inlined as literals so the
-encoding is a plain projection.
+A vocabulary is the sorted set of distinct values of one column. It is collected
+once and becomes one constant of the plan, so that encoding is a plain
+projection whatever the number of categories. One-hot rows hold an entry for each
+category, so a vocabulary is never larger than a single encoded row.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
-
 
-def fit_vocabulary(train: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> list[str]:
+def fit_vocabulary(train: DataFrame, col: str) -> list[str]:
     """Distinct non-null values in code-point order."""
-    distinct = train.where(F.col(col).isNotNull()).select(col).distinct()
-    values = [r[0] for r in distinct.limit(max_categories + 1).collect()]
-    if len(values) > max_categories:
-        raise ValueError(f"column {col!r} has more than {max_categories} categories")
-    return sorted(values)
+    return sorted(r[0] for r in train.where(F.col(col).isNotNull()).select(col).distinct().collect())
+
+
+def _constant(values: list[str]) -> Column:
+    """A list of strings as one constant."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
 def feature_names(col: str, vocab: list[str]) -> list[str]:
@@ -28,15 +30,13 @@ def feature_names(col: str, vocab: list[str]) -> list[str]:
 
 def onehot_array(col: str, vocab: list[str]) -> Column:
     """0/1 doubles, one per vocabulary entry; unseen and null values give all zeros."""
-    if not vocab:
-        return F.array().cast("array<double>")
-    return F.array(*[F.when(F.col(col) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocab])
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    place = F.array_position(_constant(vocab), F.col(col)).cast("int")
+    return F.when(place > 0, F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(len(vocab) - place))).otherwise(zeros(len(vocab)))
 
 
 def names_array(col: str, vocab: list[str]) -> Column:
-    if not vocab:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(n) for n in feature_names(col, vocab)])
+    return _constant(feature_names(col, vocab))
 
 
 def index_column(col: str, vocab: list[str], unseen: str = "error") -> Column:
@@ -44,9 +44,7 @@ def index_column(col: str, vocab: list[str], unseen: str = "error") -> Column:
 
     Null input gives null with 'error' and -1 with 'minus_one'.
     """
-    mapping = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))]) if vocab else None
-    found = (F.when(F.col(col).isNotNull(), F.try_element_at(mapping, F.col(col))) if mapping is not None
-             else F.lit(None).cast("int"))
+    found = F.nullif(F.array_position(_constant(vocab), F.col(col)), F.lit(0)).cast("int") - 1
     if unseen == "error":
         failure = F.raise_error(F.concat(F.lit(f"unseen value in column {col}: "), F.col(col))).cast("int")
         return F.when(F.col(col).isNull(), F.lit(None).cast("int")).when(found.isNull(), failure).otherwise(found)
