@@ -76,3 +76,24 @@ def test_copies_and_rewordings_of_benchmark_items_are_found(spark):
     kept = drop_benchmark_texts(docs, benchmark.where("item_id > 1"))
     assert {r.doc_id for r in kept.collect()} == {*range(60), 67, 68, 69}
     assert find_benchmark_texts(docs, benchmark.limit(0)).count() == 0
+
+
+def test_reworded_items_are_found_as_a_search_of_every_place_finds_them(spark):
+    """Made-up items with other words at the start or throughout, against an alignment at every word."""
+    rng = random.Random(8)
+    items = [sentence(rng, rng.randrange(16, 60), 3000) for _ in range(60)]
+    rows, expected = [], set()
+    for nth, item in enumerate(items):
+        words = item.split()
+        part, share = ((0.25, 1.0), (1.0, 0.2))[nth % 2]
+        copy = " ".join(sentence(rng, 1, 3000) if i < part * len(words) and rng.random() < share else word for i, word in enumerate(words))
+        rows.append(f"{sentence(rng, rng.randrange(40), 3000)} {copy} {sentence(rng, 20, 3000)}")
+        text, n = rows[-1].split(), len(words)
+        if any(common_words(word_places(words), n, text[at : at + n]) >= 0.7 * n for at in range(len(text) - n + 1)):
+            expected.add((nth, nth))
+    clean = [sentence(rng, 200, 3000) for _ in range(600)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_texts(documents(spark, rows + clean), benchmark).collect()}
+    assert len(expected) > 50
+    assert len(found & expected) >= 0.9 * len(expected)
+    assert all(doc == item for doc, item in found)

@@ -9,9 +9,9 @@ of words must cover most of the item, and its answer, the end of the item, must
 be there too. Changed, added and dropped words lower both measures a little and
 don't hide a copy.
 
-Passages of the corpus don't overlap. An item gives a query for every offset at
-which such a grid can cut it, so an exact copy always holds a passage with a
-cosine of 1, wherever it lies.
+Passages of the corpus don't overlap. Every passage of an item is a query, so
+each passage that lies within a copy is compared with its original, wherever the
+copy begins. Any one of them leads to the copy, which may be reworded elsewhere.
 """
 
 from __future__ import annotations
@@ -31,16 +31,16 @@ from txnrisk.llm.words import Block, blocks
 
 #: Words are counted in 2**TERM_BITS columns by hash.
 TERM_BITS = 15
-DIMENSIONS = 32
+DIMENSIONS = 64
 SPARE = 8
 #: Documents that the latent space is fitted on, at most; all documents are indexed and searched.
 FIT_DOCUMENTS = 20_000
 #: Passages of the fit are this long.
 FIT_WORDS = 32
 
-LEAST_COSINE = 0.9
-#: Share of a candidate passage's words that the query must have too before the texts are aligned.
-LEAST_SHARED = 0.6
+LEAST_COSINE = 0.7
+#: Share of a candidate passage's words that the item must have too before the texts are aligned.
+LEAST_SHARED = 0.5
 #: Shares of an item's words, and of its answer's, that must be found in order.
 LEAST_COMMON = 0.7
 LEAST_ANSWER = 0.5
@@ -50,6 +50,8 @@ ANSWER_WORDS = 5
 ITEMS_PER_PASS = 5000
 #: Passages that are compared with all queries at a time.
 ROWS = 256
+#: Candidates whose words are looked up at a time.
+CANDIDATES = 1 << 14
 
 #: Everything but ASCII letters, digits and the bytes of other alphabets separates words.
 SEPARATORS = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
@@ -164,7 +166,9 @@ class Queries:
 
     def __init__(self, items: list[tuple[object, bytes]], space: np.ndarray):
         self.items: list[Item] = []
-        by_size: dict[int, tuple[list, list, list, list]] = {}
+        by_size: dict[int, tuple[list, list, list]] = {}
+        #: A bit for each item and term, set if the item has the term.
+        self.has = np.zeros((len(items), 1 << TERM_BITS >> 3), np.uint8)
         for item_id, text in items:
             block = Block([text.lower()], SEPARATORS)
             n = int(block.n_words[0])
@@ -173,15 +177,25 @@ class Queries:
             words, terms = block.word_hashes().tolist(), _terms(block)
             last = Block([text.strip().rstrip(b".!?").replace(b"\n", b".").rpartition(b". ")[2].lower()], SEPARATORS).n_words[0]
             size = 1 << int(math.log2((n + 1) / 2))
-            offsets = np.arange(size)
-            queries, query_terms, of, where = by_size.setdefault(size, ([], [], [], []))
+            offsets = np.arange(n - size + 1)
+            queries, of, where = by_size.setdefault(size, ([], [], []))
             queries.append(_place(terms, offsets, size, space))
-            query_terms.append(terms[offsets[:, None] + offsets])
-            of += [len(self.items)] * size
+            np.bitwise_or.at(self.has[len(self.items)], terms >> 3, (1 << (terms & 7)).astype(np.uint8))
+            of += [len(self.items)] * len(offsets)
             where += offsets.tolist()
             answer = min(n, max(ANSWER_WORDS, int(last)))
             self.items.append(Item(item_id, n, word_places(words), answer, word_places(words[-answer:])))
-        self.by_size = {s: (np.vstack(q).T.copy(), np.vstack(t), np.array(of), np.array(where)) for s, (q, t, of, where) in by_size.items()}
+        self.lengths = np.array([item.n for item in self.items], np.int64)
+        self.by_size = {s: (np.vstack(q).T.copy(), np.array(of), np.array(where)) for s, (q, of, where) in by_size.items()}
+
+    def shared(self, item: np.ndarray, terms: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        """How many of the words from ``lo`` to ``hi`` each item has too."""
+        count = np.zeros(len(item), np.int64)
+        row = item * self.has.shape[1]
+        for i in range((hi - lo).max(initial=0)):
+            term = terms[np.minimum(lo + i, len(terms) - 1)]
+            count += (self.has.ravel()[row + (term >> 3)] >> (term & 7) & 1) * (lo + i < hi)
+        return count
 
 
 def word_places(words: list[int]) -> dict[int, int]:
@@ -210,18 +224,16 @@ def _search(queries, space):
             rows = []
             for offset, block in blocks(_lowered(batch.column(1).to_pylist()), separators=SEPARATORS):
                 terms, words, text_of, best = _terms(block), block.word_hashes(), block.text_of_words(), {}
-                for size, (vectors, asked_terms, of, where) in asked.by_size.items():
+                for size, (vectors, of, where) in asked.by_size.items():
                     at = _grid(block, size)
                     for lo in range(0, len(at), ROWS):
                         part = at[lo : lo + ROWS]
                         near = np.flatnonzero(_place(terms, part, size, table) @ vectors >= LEAST_COSINE)
-                        passage, query = np.divmod(near, len(of))
-                        same = (terms[part[passage, None] + np.arange(size)][:, :, None] == asked_terms[query][:, None, :]).any(axis=2)
-                        passage, query = (x[same.sum(axis=1) >= LEAST_SHARED * size] for x in (passage, query))
-                        places = zip(text_of[part[passage]].tolist(), (part[passage] - where[query]).tolist(), of[query].tolist(), strict=True)
-                        for text, start, item in set(places):
-                            if best.get((text, item), (0.0,))[0] < 1:
-                                _verify(asked.items[item], item, text, start, block, words, best)
+                        for i in range(0, len(near), CANDIDATES):
+                            passage, query = np.divmod(near[i : i + CANDIDATES], len(of))
+                            for text, item, start, lowest, highest in _alike(asked, block, terms, text_of, size, part[passage], where[query], of[query]):
+                                if best.get((text, item), (0.0,))[0] < 1:
+                                    _verify(asked.items[item], (text, item), start, int(block.first[text]), lowest, words[lowest:highest].tolist(), best)
                 rows += [(offset + text, asked.items[item].id, *found) for (text, item), found in best.items()]
             if rows:
                 text, item, common, answer, start = zip(*rows, strict=True)
@@ -230,18 +242,35 @@ def _search(queries, space):
     return work
 
 
-def _verify(item: Item, nth: int, text: int, start: int, block: Block, words: np.ndarray, best: dict) -> None:
+def _alike(asked: Queries, block: Block, terms: np.ndarray, text_of: np.ndarray, size: int,
+           passage: np.ndarray, where: np.ndarray, item: np.ndarray) -> set[tuple[int, int, int, int, int]]:
+    """Candidates around which enough of the item's words lie, in any order.
+
+    Each has its text, its item, the place where the item would start, and the
+    first and last place of the words to compare it with.
+    """
+    # The queries of an item stand together, and their candidates for one passage share its count.
+    first = np.flatnonzero((np.diff(passage, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
+    shared = asked.shared(item[first], terms, passage[first], passage[first] + size)
+    kept = np.repeat(shared >= LEAST_SHARED * size, np.diff(first, append=len(item)))
+    passage, where, item = passage[kept], where[kept], item[kept]
+    text, start, n = text_of[passage], passage - where, asked.lengths[item]
+    slack = n // 4 + 1
+    lo, hi = np.maximum(block.first[text], start - slack), np.minimum(block.first[text + 1], start + n + slack)
+    # No more words than these can be found in order.
+    kept = asked.shared(item, terms, lo, hi) / n >= LEAST_COMMON
+    return set(zip(*(x[kept].tolist() for x in (text, item, start, lo, hi)), strict=True))
+
+
+def _verify(item: Item, key: tuple[int, int], start: int, first: int, lo: int, around: list[int], best: dict) -> None:
     """Keep the item's best place in each text, if its words and its answer are there in order."""
     n = item.n
-    slack = n // 4 + 1
-    lo, hi = max(block.first[text], start - slack), min(block.first[text + 1], start + n + slack)
-    around = words[lo:hi].tolist()
     common = common_words(item.places, n, around) / n
-    if common < max(LEAST_COMMON, best.get((text, nth), (0.0,))[0]):
+    if common < max(LEAST_COMMON, best.get(key, (0.0,))[0]):
         return
-    answer = common_words(item.answer_places, item.n_answer, around[-(item.n_answer + 2 * slack) :]) / item.n_answer
+    answer = common_words(item.answer_places, item.n_answer, around[-(item.n_answer + 2 * (n // 4 + 1)) :]) / item.n_answer
     if answer >= LEAST_ANSWER:
-        best[text, nth] = (common, answer, int(max(start, lo) - block.first[text]))
+        best[key] = (common, answer, max(start, lo) - first)
 
 
 def _asked(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str, item_text_col: str, fit_documents: int) -> Iterator[tuple]:
