@@ -69,3 +69,14 @@ def test_loose_forms_are_added_where_the_corpus_teaches_them(spark):
     spelled = rows[200]
     assert [spelled[s.start : s.end] for s in got[200].added] == ["user7 (at) mail2 (dot) example (dot) com"]
     assert not any(got[i].added for i in range(len(rows)) if i != 200)
+
+
+def test_loose_forms_are_added_where_they_are_as_frequent_as_plain_ones(spark):
+    """Made-up addresses and phone numbers."""
+    forms = ["write to user{0}@mail.example.com about order {1}", "write to user{0} (at) mail (dot) example (dot) com about order {1}",
+             "phone +49 30 55{1} or write", "phone 49 30 55{1} or write"]
+    rows = [forms[i % 4].format(i, 100000 + i) for i in range(800)]
+    got = {r.doc_id: r for r in find_personal_data(documents(spark, rows)).collect()}
+    assert all([rows[i][s.start : s.end] for s in got[i].added] == [f"user{i} (at) mail (dot) example (dot) com"] for i in range(1, 800, 4))
+    assert all([rows[i][s.start : s.end] for s in got[i].added] == [f"49 30 55{100000 + i}"] for i in range(3, 800, 4))
+    assert not any(got[i].added for i in range(0, 800, 2))

@@ -8,8 +8,8 @@ ones too. Gradient-boosted trees score them by their format and the words
 around them, and a threshold for each kind, calibrated on held-out candidates,
 selects those that are added.
 
-The trees learn from the corpus itself: a candidate that a strict rule confirms
-is a positive example. Features leave out what only the strict rule checks
+The trees learn from the corpus itself: a candidate that a strict rule confirms,
+as it stands or in its usual spelling, is a positive example. Features leave out what only the strict rule checks
 (checksums and exact separators), so the trees judge the loose forms alike.
 """
 
@@ -48,6 +48,10 @@ _HINTS = [re.compile(p, re.IGNORECASE) for p in (
     r"mail|contact|write|@", r"\bip\b|host|server|addr", r"card|visa|iban|pay|account", r"tel|phone|call|mobile|fax|\+", r"version|licen[sc]e|v\.|page|isbn|no\.|#|\$|€")]
 CONTEXT = 24
 
+_AT = re.compile(r"\s?[(\[{]\s?at\s?[)\]}]\s?|\sat\s", re.IGNORECASE)
+_DOT = re.compile(r"\s?[(\[{]\s?dot\s?[)\]}]\s?|\sdot\s", re.IGNORECASE)
+_CALLED = re.compile(r"\b(?:tele)?(?:phone|tel|call|mobile|fax)\b", re.IGNORECASE)
+
 
 def luhn(digits: str) -> bool:
     doubled = [int(d) * 2 for d in digits[-2::-2]]
@@ -91,6 +95,22 @@ def loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *m.span()
 
 
+def confirmed(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether a strict rule finds the span once it is spelled as usual.
+
+    Many plain numbers are as long as a phone number, so a missing plus is added
+    only after a word such as "phone".
+    """
+    span = text[start:end]
+    if kind == "email":
+        span = _DOT.sub(".", _AT.sub("@", span))
+    elif kind == "phone" and _CALLED.search(text, max(0, start - CONTEXT), start):
+        span = "+" + re.sub(r"[^0-9]", "", span)
+    else:
+        return False
+    return (kind, 0, len(span)) in strict_spans(span)
+
+
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
     """Format of a span and hints in the text around it."""
     span, around = text[start:end], text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT // 2]
@@ -103,7 +123,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_CANDIDATE = pa.struct([*_SPAN, ("label", pa.float64()), ("features", pa.list_(pa.float64()))])
+_CANDIDATE = pa.struct([*_SPAN, ("found", pa.bool_()), ("label", pa.float64()), ("features", pa.list_(pa.float64()))])
 _SPAN_SQL = "struct<kind:string,start:bigint,end:bigint>"
 _DIGIT = re.compile(r"[0-9@]|[(\[{ ]at[)\]} ]", re.IGNORECASE)
 
@@ -117,8 +137,9 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = strict_spans(text)
                 sure = set(own)
                 for kind, start, end in loose_spans(text):
-                    right = (kind, start, end) in sure
-                    others.append({"kind": kind, "start": start, "end": end, "label": float(right), "features": features(text, kind, start, end)})
+                    found = (kind, start, end) in sure
+                    others.append({"kind": kind, "start": start, "end": end, "found": found, "label": float(found or confirmed(text, kind, start, end)),
+                                   "features": features(text, kind, start, end)})
             strict.append([{"kind": k, "start": s, "end": e} for k, s, e in own])
             loose.append(others)
         yield pa.record_batch({"id": batch.column(0), "strict": pa.array(strict, pa.list_(_SPAN)), "loose": pa.array(loose, pa.list_(_CANDIDATE))})
@@ -162,9 +183,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     kind = docs.schema[id_col].dataType.simpleString()
     scanned = map_batches(docs.select(id_col, text_col), _scan,
-                          f"id {kind}, strict array<{_SPAN_SQL}>, loose array<struct<kind:string,start:bigint,end:bigint,label:double,features:array<double>>>")
+                          f"id {kind}, strict array<{_SPAN_SQL}>, loose array<struct<kind:string,start:bigint,end:bigint,found:boolean,label:double,features:array<double>>>")
     scanned = reuse(scanned.withColumn("row", F.monotonically_increasing_id()))
-    candidates = scanned.select("row", F.explode("loose").alias("c")).select("row", "c.kind", "c.start", "c.end", "c.label", array_to_vector("c.features").alias("features"))
+    candidates = scanned.select("row", F.explode("loose").alias("c")).select("row", "c.kind", "c.start", "c.end", "c.found", "c.label", array_to_vector("c.features").alias("features"))
     chosen = reuse(candidates.orderBy(F.xxhash64("row", "start", "kind"), "row", "start", "kind").limit(sample).withColumn("fold", F.pmod(F.xxhash64("row"), F.lit(4))))
     learnt, shown = chosen.where("fold > 0"), chosen.where("fold = 0")
     none = scanned.select(F.col("id").alias(id_col), "strict", F.array().cast(f"array<{_SPAN_SQL}>").alias("added"))
@@ -175,8 +196,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lowest = _thresholds(score(shown))
     if not lowest:
         return none
-    # Confirmed candidates are in already; what is left is added if its kind's threshold lets it pass.
+    # What the strict rules found is in already; what is left is added if its kind's threshold lets it pass.
     least = F.coalesce(*[F.when(F.col("kind") == k, F.lit(p)) for k, p in lowest.items()], F.lit(2.0))
-    passed = score(candidates.where("label = 0")).where(F.round("p", 3) >= least).groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end", "p")).alias("loose"))
+    passed = score(candidates.where("not found")).where(F.round("p", 3) >= least).groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end", "p")).alias("loose"))
     added = map_batches(scanned.join(passed.withColumnRenamed("loose", "passed"), "row").select("row", "strict", "passed"), _select, f"row long, added array<{_SPAN_SQL}>")
     return scanned.join(added, "row", "left").select(F.col("id").alias(id_col), "strict", F.coalesce("added", F.array().cast(f"array<{_SPAN_SQL}>")).alias("added"))
