@@ -80,3 +80,11 @@ def test_loose_forms_are_added_where_they_are_as_frequent_as_plain_ones(spark):
     assert all([rows[i][s.start : s.end] for s in got[i].added] == [f"user{i} (at) mail (dot) example (dot) com"] for i in range(1, 800, 4))
     assert all([rows[i][s.start : s.end] for s in got[i].added] == [f"49 30 55{100000 + i}"] for i in range(3, 800, 4))
     assert not any(got[i].added for i in range(0, 800, 2))
+
+
+def test_a_kind_that_is_rare_among_candidates_is_learnt_too(spark):
+    """Made-up addresses among many plain numbers."""
+    rows = [f"lot {' '.join(f'{1000000 + 97 * i + j};' for j in range(50))}" for i in range(400)]
+    rows += [f"write to user{i} (at) mail (dot) example (dot) com about it" for i in range(200)]
+    found = find_personal_data(documents(spark, rows), sample=400).where("size(added) = 1").collect()
+    assert {r.doc_id for r in found} == set(range(400, 600))

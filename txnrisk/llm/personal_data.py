@@ -24,12 +24,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import map_batches
+from txnrisk.llm.frames import draw, map_batches
 from txnrisk.session import reuse
 
 KINDS = ["email", "ip", "card", "phone"]
 
-#: Candidates that the trees are fitted and calibrated on, at most.
+#: Candidates of each kind that the trees are fitted on, about; all held-out ones calibrate them.
 SAMPLE_CANDIDATES = 20_000
 #: Share of the selected candidates that must be right, and how many of them must show it.
 PRECISION = 0.95
@@ -186,14 +186,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                           f"id {kind}, strict array<{_SPAN_SQL}>, loose array<struct<kind:string,start:bigint,end:bigint,found:boolean,label:double,features:array<double>>>")
     scanned = reuse(scanned.withColumn("row", F.monotonically_increasing_id()))
     candidates = scanned.select("row", F.explode("loose").alias("c")).select("row", "c.kind", "c.start", "c.end", "c.found", "c.label", array_to_vector("c.features").alias("features"))
-    chosen = reuse(candidates.orderBy(F.xxhash64("row", "start", "kind"), "row", "start", "kind").limit(sample).withColumn("fold", F.pmod(F.xxhash64("row"), F.lit(4))))
-    learnt, shown = chosen.where("fold > 0"), chosen.where("fold = 0")
+    candidates = candidates.withColumn("held_out", F.pmod(F.xxhash64("row"), F.lit(4)) == 0)
+    sizes = {r.kind: r.n for r in candidates.where("not held_out").groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = F.coalesce(*[F.when(F.col("kind") == k, F.lit(min(1.0, sample / n))) for k, n in sizes.items()], F.lit(0.0))
+    learnt = reuse(candidates.where(~F.col("held_out") & (draw(7, "row", "start", "end", "kind") < share)))
     none = scanned.select(F.col("id").alias(id_col), "strict", F.array().cast(f"array<{_SPAN_SQL}>").alias("added"))
     if learnt.select("label").distinct().count() < 2:
         return none
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=3, featuresCol="features", labelCol="label").fit(learnt)
     score = lambda df: model.transform(df).withColumn("p", vector_to_array("probability")[1])
-    lowest = _thresholds(score(shown))
+    lowest = _thresholds(score(candidates.where("held_out")))
     if not lowest:
         return none
     # What the strict rules found is in already; what is left is added if its kind's threshold lets it pass.
