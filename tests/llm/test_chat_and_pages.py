@@ -59,3 +59,11 @@ def test_templates_reveal_unnamed_menus_and_notices(spark):
     pages = [(i, f"http://plain.example/{i}", page.format(i)) for i in range(8)]
     got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Story {i} of the day" for i in range(8)}
+
+
+def test_copied_pages_are_no_template(spark):
+    """Made-up pages without an article element; one story is on the site under two addresses."""
+    page = "<div class=b>Fixed words</div><div class=c><p>Story {0} of the day</p><p>More about {0}</p></div>"
+    pages = [(i, f"http://plain.example/{i}", page.format(name)) for i, name in enumerate(["one", "one", "two"])]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {n} of the day\n\nMore about {n}" for i, n in enumerate(["one", "one", "two"])}

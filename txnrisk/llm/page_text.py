@@ -164,15 +164,17 @@ def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def site_templates(pages: DataFrame, support: float) -> DataFrame:
     """The template of every host: ``elements`` that frame slots, slots of ``links``, and ``fixed`` texts.
 
-    ``pages`` has ``host``, ``page`` (a number that tells pages apart) and
-    ``html``. A class belongs to the template if at least two pages and the
+    ``pages`` has ``host``, ``page`` (a number that is equal for equal html)
+    and ``html``. A class belongs to the template if at least two pages and the
     share ``support`` of the host's pages have it. Hosts without one are absent.
     """
     tokens = map_batches(pages, _tokens, "host string, page long, path string, text string, n long, chars long, links long")
-    vectors = tokens.groupBy("host", "path", "text").agg(
+    # Equal pages are one page: a copied article is no part of the template.
+    once = tokens.groupBy("host", "path", "text", "page").agg(*[F.max(c).alias(c) for c in ("n", "chars", "links")])
+    vectors = once.groupBy("host", "path", "text").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("n").alias("n"),
         F.sum("chars").alias("chars"), F.sum("links").alias("links"))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    sizes = pages.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
     common = vectors.join(sizes, "host").where((F.col("pages") >= 2) & (F.col("pages") >= support * F.col("host_pages")))
     token = F.struct("path", "text", (2 * F.col("links") > F.col("chars")).alias("linked"))
     classes = common.groupBy("host", "vector", "pages", "n").agg(F.collect_list(token).alias("tokens"))
@@ -220,7 +222,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Other columns are not read.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
-    rows = pages.select(F.struct(id_col, url_col).alias("key"), host.alias("host"), F.xxhash64(id_col, url_col, html_col).alias("page"), F.col(html_col).alias("html"))
+    rows = pages.select(F.struct(id_col, url_col).alias("key"), host.alias("host"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html"))
     templates = site_templates(rows.where("host <> ''").select("host", "page", "html"), support)
     framed = rows.join(templates, "host", "left").select("key", "html", "elements", "links", "fixed")
     out = map_batches(framed, _extract, f"key {rows.schema['key'].dataType.simpleString()}, text string")
