@@ -59,6 +59,8 @@ class Element:
     path: str = ""
     in_main: bool = False
     unread: bool = False
+    #: Whether the name of an element around it marks it as no part of the article.
+    marked: bool = False
     in_link: bool = False
 
 
@@ -100,7 +102,7 @@ class Page:
         if self.pieces:
             text, inner = " ".join("".join(self.pieces).split()), self.stack[-1]
             if text:
-                self.blocks.append((inner.path, inner.in_main, inner.unread, text, self.link_chars))
+                self.blocks.append((inner.path, inner.in_main, inner.unread or inner.marked, text, self.link_chars))
             self.pieces, self.link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -116,10 +118,14 @@ class Page:
         if "=" in attributes:
             named = " ".join("".join(m) for m in _NAMED.findall(attributes))
         words = set(_NAME.findall(named.lower())) if named else frozenset()
-        own = tag in UNREAD or (not around.in_main and (tag in HEADER or bool(words & HEADER)))
-        own = own or (bool(words & CHROME) and tag not in MAIN and tag not in ("html", "body"))
+        unread = around.unread or tag in UNREAD or (tag in HEADER and not around.in_main)
+        if tag in MAIN:
+            # Layout wrappers have names such as "with-sidebar"; articles within an article are its comments or teasers.
+            marked = around.marked and any(e.tag == "article" for e in self.stack)
+        else:
+            marked = around.marked or (bool(words & HEADER) and not around.in_main) or (bool(words & CHROME) and tag not in ("html", "body"))
         path = f"{around.path}/{tag}.{named}" if is_block and named else f"{around.path}/{tag}" if is_block else around.path
-        self.stack.append(Element(tag, path, around.in_main or tag in MAIN, around.unread or own, around.in_link or tag == "a"))
+        self.stack.append(Element(tag, path, around.in_main or tag in MAIN, unread, marked, around.in_link or tag == "a"))
         if is_block:
             self.paths[path] = self.paths.get(path, 0) + 1
 
