@@ -15,6 +15,7 @@ from txnrisk.llm.personal_data import KINDS, find_personal_data
 from txnrisk.llm.quality_rules import fails, rule_ledger
 from txnrisk.llm.repeated_text import remove_repeated_text
 from txnrisk.llm.sharding import shuffle_into_shards
+from txnrisk.llm.toxicity import score_toxicity, train_toxicity
 from txnrisk.session import reuse
 from txnrisk.sources.tables import read_table
 
@@ -69,7 +70,7 @@ QUALITY_THRESHOLD = 0.3
 
 
 def _held_out() -> Column:
-    """A fifth of all documents, by a checksum of their id, never trains the quality model."""
+    """A fifth of all documents, by a checksum of their id, never trains a model."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
@@ -85,6 +86,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labelled documents that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def _span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, by kind as listed and then start, with commas between."""
     order = F.array(*[F.lit(k) for k in KINDS])
