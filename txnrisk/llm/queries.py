@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.chat import format_turns, read_back, text_part
 from txnrisk.llm.decontamination import find_benchmark_texts
 from txnrisk.llm.fingerprints import near_duplicates
+from txnrisk.llm.lexical_search import search
 from txnrisk.llm.line_quality import LineField, score_quality, train_line_quality
 from txnrisk.llm.mixing import WORD, mix_sources
 from txnrisk.llm.page_text import extract_text
@@ -113,3 +114,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how much of it they hold."""
     return find_benchmark_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
