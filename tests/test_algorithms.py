@@ -21,6 +21,16 @@ def _points(n=600, dim=4, seed=0, dup=60):
     return ids, X
 
 
+def test_knn_compares_few_rows_of_a_large_table(spark):
+    """Made-up points in clusters: rings and planes leave out nearly all pairs."""
+    rng = np.random.default_rng(12)
+    points = rng.normal(size=(40, 4))[rng.integers(40, size=30_000)] * 50 + rng.normal(size=(30_000, 4))
+    df = spark.createDataFrame(list(enumerate(points.tolist())), "txn_id LONG, features ARRAY<DOUBLE>")
+    compared = spark.sparkContext.accumulator(0)
+    assert neighbours.knn(df, df, 5, exclude_self=True, compared=compared).count() == 5 * len(points)
+    assert 0 < compared.value < 0.1 * len(points) ** 2
+
+
 @pytest.mark.parametrize("exclude_self", [False, True])
 @pytest.mark.parametrize("broadcast_rows,block_rows", [(10_000, 4096), (10, 64)])
 def test_knn_matches_brute_force(spark, exclude_self, broadcast_rows, block_rows):

@@ -15,6 +15,8 @@ Two plans, chosen by a checked size:
   neighbour. Cells are cut into blocks of at most ``block_rows`` candidate
   rows and the queries visiting a cell into blocks of the same size, so no
   task holds an unbounded group, even when one cell holds a third of the data.
+  Inside a cell, rows are sorted by their distance to the pivot, and a query
+  reads only the ring of rows whose distance is near enough to its own.
 
 In large tables both the number of pivots and the size of a cell grow with the
 square root of the number of rows, which balances finding the cells against
@@ -28,6 +30,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +41,16 @@ EDGE_SCHEMA = "query_id LONG, neighbour_id LONG, distance DOUBLE"
 BROADCAST_ROWS = 20_000
 BLOCK_ROWS = 4096
 # Average candidate rows per pivot cell, until PIVOT_FACTOR times the root of the rows gives fewer cells.
-CELL_ROWS = 128
+CELL_ROWS = 1024
 PIVOT_FACTOR = 4
 # Distances between rows and pivots that a task holds at a time.
 HELD_DISTANCES = 2_000_000
 # Rows per Arrow batch written by the routing step.
 OUTPUT_ROWS = 20_000
 # Cells searched per query in the first pass of the exact search.
-FIRST_PROBES = 3
+FIRST_PROBES = 1
+# Queries compared with a run of candidates at a time.
+QUERY_ROWS = 128
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -105,61 +110,70 @@ def _cols(pdf: pd.DataFrame, dim: int) -> np.ndarray:
     return pdf[[f"_x{j}" for j in range(dim)]].to_numpy(dtype=np.float64)
 
 
-def _top_k(q_ids, q_x, r_ids, r_x, k: int, exclude_self: bool, cells: int = 262_144):
-    """Per query, the k nearest candidate rows by (distance, id), computed from differences.
+def _nearest(q_ids: np.ndarray, q_x: np.ndarray, q_ring: np.ndarray, bound: np.ndarray, r_ids: np.ndarray, r_x: np.ndarray,
+             r_ring: np.ndarray, k: int, exclude_self: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Per query, the k nearest candidate rows by (distance, id) that lie within its bound, and how many pairs were compared.
 
-    Queries are processed in chunks whose distance matrix holds at most
-    ``cells`` entries, in two reused buffers, accumulating squared coordinate
-    differences one coordinate at a time. Selection works on squared
-    distances; a row whose k-th distance is tied falls back to a full sort
-    of its candidates, so ties always go to the smaller id.
+    The rings hold every row's distance to one shared pivot. A candidate within
+    the bound is on a ring that differs from the query's by no more than the
+    bound, so with both sides sorted by ring some neighbouring queries read one
+    run of candidates. A matrix product finds the few pairs that may be near
+    enough, and only their distances are computed from coordinate differences.
     """
-    m = len(r_ids)
-    empty = (np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([], dtype=np.float64))
-    if m == 0 or len(q_ids) == 0:
-        return empty
-    q_ids = np.asarray(q_ids, dtype=np.int64)
-    r_ids = np.asarray(r_ids, dtype=np.int64)
-    rt = np.ascontiguousarray(np.asarray(r_x, dtype=np.float64).T)
-    qx_all = np.asarray(q_x, dtype=np.float64)
-    chunk = max(1, cells // m)
-    kk = min(k, m - (1 if exclude_self else 0)) if exclude_self else min(k, m)
-    if kk <= 0:
-        return empty
-    d2 = np.empty((min(chunk, len(q_ids)), m))
-    tmp = np.empty_like(d2)
-    out_q, out_r, out_d = [], [], []
-    for s in range(0, len(q_ids), chunk):
-        qx = qx_all[s:s + chunk]
-        qi = q_ids[s:s + chunk]
-        c = len(qi)
-        dd, tt = d2[:c], tmp[:c]
-        dd.fill(0.0)
-        for j in range(rt.shape[0]):
-            np.subtract(qx[:, j:j + 1], rt[j][None, :], out=tt)
-            np.multiply(tt, tt, out=tt)
-            dd += tt
+    order, inner = np.argsort(q_ring, kind="stable"), np.argsort(r_ring, kind="stable")
+    r_ids, r_x, r_ring = r_ids[inner], r_x[inner], r_ring[inner]
+    centre = r_x.mean(axis=0) if len(r_x) else 0.0
+    r_c = r_x - centre
+    r_size = (r_c**2).sum(axis=1)
+    need = k + exclude_self
+    found, compared = [], 0
+    for s in range(0, len(order), QUERY_ROWS):
+        at = order[s:s + QUERY_ROWS]
+        lo = np.searchsorted(r_ring, (q_ring[at] - bound[at]).min(), "left")
+        hi = np.searchsorted(r_ring, (q_ring[at] + bound[at]).max(), "right")
+        if lo >= hi:
+            continue
+        compared += len(at) * int(hi - lo)
+        q_c = q_x[at] - centre
+        q_size = (q_c**2).sum(axis=1)
+        about = q_size[:, None] + r_size[lo:hi] - 2 * (q_c @ r_c[lo:hi].T)
+        # The product's rounding error is far below this.
+        error = 1e-12 * (q_size + r_size[lo:hi].max())
+        limit = bound[at]**2 * (1 + 1e-12) + error
+        many = np.flatnonzero((about <= limit[:, None]).sum(axis=1) > 2 * need) if need < hi - lo else []
+        if len(many):
+            kth = np.partition(about[many], need - 1, axis=1)[:, need - 1]
+            limit[many] = np.minimum(limit[many], kth + 2 * error[many])
+        i, j = np.nonzero(about <= limit[:, None])
+        j += lo
+        squares = np.zeros(len(i))
+        for c in range(q_x.shape[1]):
+            squares += (q_x[at[i], c] - r_x[j, c])**2
+        distance = np.sqrt(squares)
+        kept = distance <= bound[at[i]]
         if exclude_self:
-            hit = qi[:, None] == r_ids[None, :]
-            dd[hit] = np.inf
-        # Candidates: every entry within the row's k-th smallest distance, ties included, for all rows
-        # at once; then an exact (distance, id) sort of those candidates.
-        if kk < m:
-            kth = np.partition(dd, kk - 1, axis=1)[:, kk - 1]
-            width = int((dd <= kth[:, None]).sum(axis=1).max())
-            part = (np.argpartition(dd, width - 1, axis=1)[:, :width] if width < m
-                    else np.tile(np.arange(m), (c, 1)))
-        else:
-            part = np.tile(np.arange(m), (c, 1))
-        pd2 = np.take_along_axis(dd, part, axis=1)
-        order = np.lexsort((r_ids[part], pd2), axis=1)[:, :kk]
-        sel = np.take_along_axis(part, order, axis=1)
-        sel_d = np.take_along_axis(pd2, order, axis=1)
-        ok = np.isfinite(sel_d)
-        out_q.append(np.repeat(qi, kk)[ok.ravel()])
-        out_r.append(r_ids[sel][ok])
-        out_d.append(np.sqrt(sel_d[ok]))
-    return np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_d)
+            kept &= q_ids[at[i]] != r_ids[j]
+        i, j, distance = i[kept], j[kept], distance[kept]
+        ranked = np.lexsort((r_ids[j], distance, i))
+        i, j, distance = i[ranked], j[ranked], distance[ranked]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        found.append((q_ids[at[i[best]]], r_ids[j[best]], distance[best]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), compared
+    return *(np.concatenate(part) for part in zip(*found)), compared
+
+
+def _beyond_plane(d: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Least distance from each query to each cell, given its distances to the pivots.
+
+    Rows of a cell are nearer to its pivot than to the query's own nearest one,
+    so they lie beyond the plane halfway between the two.
+    """
+    own, where = np.unique(d.argmin(axis=1), return_inverse=True)
+    apart = _distances(pivots[own], pivots)[where]
+    ahead = d**2 - d.min(axis=1)[:, None]**2
+    # Rounding may not make the distance too large.
+    return np.divide(ahead - 1e-9 * d**2, 2 * apart, out=np.zeros_like(d), where=apart > 0)
 
 
 def _slices(batches, n_pivots: int):
@@ -184,13 +198,14 @@ def _rank(edges: DataFrame, k: int) -> DataFrame:
 
 def knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "txn_id", features: str = "features",
         exclude_self: bool = False, broadcast_rows: int = BROADCAST_ROWS, block_rows: int = BLOCK_ROWS,
-        seed: int = 42, probes: int | None = None) -> DataFrame:
+        seed: int = 42, probes: int | None = None, compared: Accumulator | None = None) -> DataFrame:
     """Exact k nearest candidate rows of every query row.
 
     ``exclude_self`` skips the pair whose ids are equal, for a set searched
     against itself. ``probes`` turns the search approximate: each query then
     visits only its ``probes`` nearest cells (by pivot distance), however many
-    could hold a neighbour.
+    could hold a neighbour. ``compared`` counts the pairs of rows that the
+    search by cells measures.
     """
     ship_package(queries.sparkSession)
     first = candidates.select(F.size(features).alias("d")).where(F.col("d") >= 0).limit(1).collect()
@@ -205,7 +220,7 @@ def knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "txn_id
         return q.sparkSession.createDataFrame([], EDGE_SCHEMA + ", rank INT")
     if n_ref <= broadcast_rows and probes is None:
         return _knn_broadcast(q, r, k, exclude_self, dim)
-    return _knn_cells(q, r, k, exclude_self, block_rows, seed, probes, dim)
+    return _knn_cells(q, r, k, exclude_self, block_rows, seed, probes, dim, compared)
 
 
 def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, dim: int) -> DataFrame:
@@ -219,7 +234,9 @@ def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, dim:
         for b in batches:
             if len(b) == 0:
                 continue
-            oq, orr, od = _top_k(b["_id"].to_numpy(dtype=np.int64), _cols(b, dim), ids, xs, k, exclude_self)
+            anywhere = np.full(len(b), np.inf)
+            oq, orr, od, _ = _nearest(b["_id"].to_numpy(dtype=np.int64), _cols(b, dim), np.zeros(len(b)), anywhere,
+                                      ids, xs, np.zeros(len(ids)), k, exclude_self)
             yield pd.DataFrame({"query_id": pd.Series(oq, dtype="int64"), "neighbour_id": pd.Series(orr, dtype="int64"),
                                 "distance": pd.Series(od, dtype="float64")})
 
@@ -229,7 +246,7 @@ def _knn_broadcast(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, dim:
 
 
 def _knn_cells(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, block_rows: int,
-               seed: int, probes: int | None, dim: int) -> DataFrame:
+               seed: int, probes: int | None, dim: int, compared: Accumulator | None) -> DataFrame:
     spark = q.sparkSession
     need = k + (1 if exclude_self else 0)
     xcols = [f"_x{j}" for j in range(dim)]
@@ -267,6 +284,7 @@ def _knn_cells(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, block_row
             for b in _slices(batches, len(pv)):
                 x = _cols(b, dim)
                 d = _distances(x, pv)
+                reach = np.maximum(d - rad[None, :], _beyond_plane(d, pv))
                 upper = d + rad[None, :]
                 bound = _count_bound(upper, cnt, need)
                 near = np.zeros(d.shape, dtype=bool)
@@ -278,13 +296,14 @@ def _knn_cells(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, block_row
                     found = b["_ua"].to_numpy(dtype=np.float64)
                     bound = np.where(np.isnan(found), bound, np.minimum(bound, found))
                 slack = 1e-9 * (1.0 + np.abs(bound))
-                hit = (d - rad[None, :]) <= (bound + slack)[:, None]
+                hit = reach <= (bound + slack)[:, None]
                 hit = hit & near if phase == "first" else hit & ~near
                 hit_q, hit_c = np.nonzero(hit)
                 for s in range(0, len(hit_q), OUTPUT_ROWS):
                     sq, sc = hit_q[s:s + OUTPUT_ROWS], hit_c[s:s + OUTPUT_ROWS]
                     out = b[["_id", *xcols]].iloc[sq].reset_index(drop=True)
                     out["_cell"] = cid[sc].astype("int32")
+                    out["_dc"] = d[sq, sc]
                     out["_ub"] = (bound + slack)[sq]
                     yield out
 
@@ -293,21 +312,17 @@ def _knn_cells(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, block_row
     n_rblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(cells, counts)}
 
     def unit(pdf: pd.DataFrame) -> pd.DataFrame:
-        ref = pdf[pdf["_ref"]]
-        qq = pdf[~pdf["_ref"]]
-        q_ids = qq["_id"].to_numpy(dtype=np.int64)
-        oq, orr, od = _top_k(q_ids, _cols(qq, dim), ref["_id"].to_numpy(dtype=np.int64), _cols(ref, dim), k,
-                             exclude_self)
-        # A candidate farther than the query's upper bound on its k-th distance cannot be a neighbour.
-        ub = pd.Series(qq["_ub"].to_numpy(), index=q_ids)
-        keep = od <= ub.reindex(oq).to_numpy()
-        return pd.DataFrame({"query_id": pd.Series(oq[keep], dtype="int64"),
-                             "neighbour_id": pd.Series(orr[keep], dtype="int64"),
-                             "distance": pd.Series(od[keep], dtype="float64")})
+        ref, qq = pdf[pdf["_ref"]], pdf[~pdf["_ref"]]
+        ring = lambda part: part["_dc"].to_numpy(dtype=np.float64)
+        oq, orr, od, n = _nearest(qq["_id"].to_numpy(dtype=np.int64), _cols(qq, dim), ring(qq), qq["_ub"].to_numpy(dtype=np.float64),
+                                  ref["_id"].to_numpy(dtype=np.int64), _cols(ref, dim), ring(ref), k, exclude_self)
+        if compared is not None:
+            compared.add(n)
+        return pd.DataFrame({"query_id": oq, "neighbour_id": orr, "distance": od})
 
     def search(queries: DataFrame, phase: str) -> DataFrame:
         """Route queries to cells, cut cells and visiting queries into bounded blocks, search each block pair."""
-        routed = queries.mapInPandas(router(phase), f"_id LONG, {xddl}, _cell INT, _ub DOUBLE").transform(reuse)
+        routed = queries.mapInPandas(router(phase), f"_id LONG, {xddl}, _cell INT, _dc DOUBLE, _ub DOUBLE").transform(reuse)
         q_counts = routed.groupBy("_cell").count().toPandas()
         n_qblocks = {int(c): max(1, math.ceil(n / block_rows)) for c, n in zip(q_counts["_cell"], q_counts["count"])}
         plan = spark.createDataFrame([(c, n_rblocks.get(c, 1), n_qblocks.get(c, 1)) for c in n_rblocks],
@@ -316,12 +331,12 @@ def _knn_cells(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, block_row
         ref_units = (ref_cells.join(F.broadcast(plan), "_cell")
                      .withColumn("_rb", F.pmod(F.xxhash64(F.col("_id"), F.lit("rb")), F.col("_nr")).cast("int"))
                      .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)))
-                     .select("_cell", "_rb", "_qb", "_id", *xcols, F.lit(None).cast("double").alias("_ub"),
+                     .select("_cell", "_rb", "_qb", "_id", *xcols, "_dc", F.lit(None).cast("double").alias("_ub"),
                              F.lit(True).alias("_ref")))
         query_units = (routed.join(F.broadcast(plan), "_cell")
                        .withColumn("_qb", F.pmod(F.xxhash64(F.col("_id"), F.lit("qb")), F.col("_nq")).cast("int"))
                        .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
-                       .select("_cell", "_rb", "_qb", "_id", *xcols, "_ub", F.lit(False).alias("_ref")))
+                       .select("_cell", "_rb", "_qb", "_id", *xcols, "_dc", "_ub", F.lit(False).alias("_ref")))
         # Spread the block pairs over enough tasks: their cost is CPU, not bytes.
         parts = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
         units = ref_units.unionByName(query_units).repartition(parts, "_cell", "_rb", "_qb")
@@ -340,8 +355,11 @@ def _knn_cells(q: DataFrame, r: DataFrame, k: int, exclude_self: bool, block_row
 
 def pairwise_brute_force(queries: pd.DataFrame, candidates: pd.DataFrame, k: int, exclude_self: bool = False):
     """Plain all-pairs search on small pandas inputs, for checking the distributed join."""
-    oq, orr, od = _top_k(queries["id"].to_numpy(dtype=np.int64), _matrix(queries["x"]),
-                         candidates["id"].to_numpy(dtype=np.int64), _matrix(candidates["x"]), k, exclude_self)
-    return pd.DataFrame({"query_id": oq, "neighbour_id": orr, "distance": od})
-
-
+    q_ids, r_ids = (t["id"].to_numpy(dtype=np.int64) for t in (queries, candidates))
+    d = _distances(_matrix(queries["x"]), _matrix(candidates["x"]))
+    if exclude_self:
+        d[q_ids[:, None] == r_ids[None, :]] = np.inf
+    order = np.lexsort((np.broadcast_to(r_ids, d.shape), d), axis=1)[:, :k]
+    distance = np.take_along_axis(d, order, axis=1)
+    real = np.isfinite(distance)
+    return pd.DataFrame({"query_id": np.broadcast_to(q_ids[:, None], order.shape)[real], "neighbour_id": r_ids[order][real], "distance": distance[real]})
