@@ -45,15 +45,12 @@ def running_sum(df: DataFrame, groups: list[str], place: str, ties: list[str], a
     """
     rows = df.count() if rows is None else rows
     ranges = max(1, math.ceil(rows / ROWS_PER_RANGE), df.sparkSession.sparkContext.defaultParallelism)
-    cut = df.withColumn("__range", F.least(F.floor(F.col(place) * ranges), F.lit(ranges - 1)).cast("int"))
-    sums = cut.groupBy(*groups, "__range").agg(F.sum(amount).alias("__sum"))
-    before = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)], F.col("__range").alias("__r"),
-                          F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
-    same = F.col("__range") == F.col("__r")
-    for i, g in enumerate(groups):
-        same = same & F.col(g).eqNullSafe(F.col(f"__g{i}"))
-    within = Window.partitionBy(*groups, "__range").orderBy(place, *ties).rowsBetween(Window.unboundedPreceding, 0)
-    return (cut.withColumn("__within", F.sum(amount).over(within)).join(offsets, same)
-            .withColumn(total, F.col("__within") + F.col("__offset"))
-            .drop("__range", "__within", "__r", "__offset", *[f"__g{i}" for i in range(len(groups))]))
+    # A struct with nulls in it equals another one, so both the window and the join use these plain keys,
+    # and the rows move once for the two.
+    keys = ["__group", "__range"]
+    cut = df.withColumns({"__group": F.struct(F.lit(0), *groups), "__range": F.least(F.floor(F.col(place) * ranges), F.lit(ranges - 1)).cast("int")})
+    before = Window.partitionBy("__group").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cut.groupBy(*keys).agg(F.sum(amount).alias("__sum")).select(*keys, F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy(*keys).orderBy(place, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    return (cut.withColumn("__within", F.sum(amount).over(within)).join(offsets, keys)
+            .withColumn(total, F.col("__within") + F.col("__offset")).drop(*keys, "__within", "__offset"))
