@@ -13,6 +13,7 @@ since lines are judged one by one.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.frames import map_batches
 from txnrisk.llm.words import Block, blocks, mix, range_hashes
 
-#: Labelled documents that the field is fitted on, and the most lines that one of them may have.
+#: Labelled documents that the field is fitted on, and the most lines that are taken from one of them.
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_LINES = 200
 
@@ -132,7 +133,7 @@ class LineField:
 
 def fit_field(features: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> LineField:
     """Fit by gradient ascent on the likelihood of the lines' labels, then calibrate on the documents'."""
-    centre, scale = features.mean(0), features.std(0) + 1e-6
+    centre, scale = features.mean(0, np.float64), features.std(0, np.float64) + 1e-6
     centre[-1], scale[-1] = 0, 1
     x, y = (features - centre) / scale, np.repeat(labels, lengths).astype(float)
     # Every document counts the same, however many lines it has.
@@ -158,22 +159,26 @@ def fit_field(features: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, labe
     return field
 
 
-def _training_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch.column(1).to_pylist()
-        for offset, block in blocks(batch.column(0).to_pylist()):
-            features, sizes, lengths = line_features(block)
-            ends = np.cumsum(lengths)
-            rows = [(labels[offset + i], features[e - n : e].astype("<f4").tobytes(), sizes[e - n : e].astype("<i8").tobytes())
-                    for i, (n, e) in enumerate(zip(lengths, ends, strict=True)) if n <= SAMPLE_LINES]
-            if rows:
+def _training_lines(most: int):
+    """Features of each text's lines; of a text with more than ``most``, a run of so many from a place that its content decides."""
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column(1).to_pylist()
+            for offset, block in blocks(batch.column(0).to_pylist()):
+                features, sizes, lengths = line_features(block)
+                rows = []
+                for i, (n, end) in enumerate(zip(lengths, np.cumsum(lengths), strict=True)):
+                    at = end - n + (zlib.crc32(block.texts[i]) % (n - most + 1) if n > most else 0)
+                    run = slice(at, at + min(n, most))
+                    rows.append((labels[offset + i], features[run].astype("<f4").tobytes(), sizes[run].astype("<i8").tobytes()))
                 label, lines, size = zip(*rows, strict=True)
                 yield pa.record_batch({"label": pa.array(label, pa.int32()), "lines": list(lines), "sizes": list(size)})
+    return work
 
 
 def train_line_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       label_col: str = "quality", sample: int = SAMPLE_DOCUMENTS) -> LineField | None:
-    """Fit a field on ``sample`` labelled documents at most, chosen by a hash of their id.
+                       label_col: str = "quality", sample: int = SAMPLE_DOCUMENTS, sample_lines: int = SAMPLE_LINES) -> LineField | None:
+    """Fit a field on ``sample`` labelled documents at most, chosen by a hash of their id, and on ``sample_lines`` lines of each.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 good, 0 bad; others are
     ignored). Returns None if no labelled document has a text.
@@ -182,14 +187,17 @@ def train_line_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
               .dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(sample))
     # The sample has a bounded number of rows with two numbers each.
     rows = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), id_col).select(F.col(text_col).cast("binary"), "label")
-    lines = map_batches(rows, _training_lines, "label int, lines binary, sizes binary").collect()
+    lines = map_batches(rows, _training_lines(sample_lines), "label int, lines binary, sizes binary").collect()
     if not lines:
         return None
     lines.sort()
     sizes = [np.frombuffer(r.sizes, "<i8") for r in lines]
     lengths = np.array([len(s) for s in sizes])
-    features = np.frombuffer(b"".join(r.lines for r in lines), "<f4").reshape(lengths.sum(), -1).astype(np.float64)
-    return fit_field(features, np.concatenate(sizes), lengths, np.array([r.label for r in lines]))
+    features = np.frombuffer(b"".join(r.lines for r in lines), "<f4").reshape(lengths.sum(), -1)
+    labels = np.array([r.label for r in lines])
+    # The collected rows would otherwise stay in memory during the fit.
+    lines.clear()
+    return fit_field(features, np.concatenate(sizes), lengths, labels)
 
 
 def _scores(field: LineField | None, texts: list[bytes | None]) -> Iterator[np.ndarray]:
