@@ -47,6 +47,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert {r[1] for r in score_quality(docs, None).collect()} == {0.5}
 
 
+def test_documents_of_many_lines_train_the_field(spark):
+    """Made-up documents that all have more lines than are taken from one."""
+    rng = random.Random(7)
+    rows = ["\n".join((sentence(rng, 9, 5000) if i % 2 else "## || " + sentence(rng, 3, 5000).upper()) for _ in range(30)) for i in range(80)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = {r[0]: r[1] for r in score_quality(docs, train_line_quality(docs, labels, sample_lines=10)).collect()}
+    assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(40, 80))
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
@@ -97,3 +107,19 @@ def test_reworded_items_are_found_as_a_search_of_every_place_finds_them(spark):
     assert len(expected) > 50
     assert len(found & expected) >= 0.9 * len(expected)
     assert all(doc == item for doc, item in found)
+
+
+def test_exact_copies_are_found_however_common_or_short_their_texts_are(spark):
+    rng = random.Random(9)
+    item = sentence(rng, 25, 3000)
+    long = [sentence(rng, 300, 3000) for _ in range(60)]
+    cases = {
+        "the only document is the item": ([item], {0}),
+        "a short document among long ones": ([*long, item], {60}),
+        "the end of a document": ([*long, f"{sentence(rng, 35, 3000)} {item}"], {60}),
+        "every document has it": ([f"{text[:90]} {item} {text}" for text in long[:20]], set(range(20))),
+    }
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for name, (rows, expected) in cases.items():
+        found = {r.doc_id for r in find_benchmark_texts(documents(spark, rows), benchmark).collect()}
+        assert found == expected, name

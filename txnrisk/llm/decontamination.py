@@ -9,9 +9,11 @@ of words must cover most of the item, and its answer, the end of the item, must
 be there too. Changed, added and dropped words lower both measures a little and
 don't hide a copy.
 
-Passages of the corpus don't overlap. Every passage of an item is a query, so
-each passage that lies within a copy is compared with its original, wherever the
-copy begins. Any one of them leads to the copy, which may be reworded elsewhere.
+Passages of the corpus don't overlap. Queries begin every few words of an item, so
+each passage that lies within a copy is compared with nearly the same words of its
+original, wherever the copy begins. Any one of them leads to the copy, which may be
+reworded elsewhere. A passage that an item has word for word is also found by its
+hash, whatever the latent space makes of it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import map_batches
-from txnrisk.llm.words import Block, blocks
+from txnrisk.llm.words import Block, blocks, range_hashes
 
 #: Words are counted in 2**TERM_BITS columns by hash.
 TERM_BITS = 15
@@ -52,6 +54,10 @@ ITEMS_PER_PASS = 5000
 ROWS = 256
 #: Candidates whose words are looked up at a time.
 CANDIDATES = 1 << 14
+#: Queries that begin within the length of one passage. Neighbours in between overlap with one of them in most words.
+QUERIES_A_PASSAGE = 4
+#: Least weight of a term, so that texts which every document has can be found too.
+LEAST_WEIGHT = 0.1
 
 #: Everything but ASCII letters, digits and the bytes of other alphabets separates words.
 SEPARATORS = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
@@ -84,7 +90,7 @@ def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
     found = np.zeros((1 << TERM_BITS) + 1, np.int64)
     for term, n in counts.collect():
         found[term] = n
-    return np.log((1 + found[-1]) / (1 + found[:-1])).astype(np.float32), int(found[-1])
+    return (np.log((1 + found[-1]) / (1 + found[:-1])) + LEAST_WEIGHT).astype(np.float32), int(found[-1])
 
 
 def _fit_rows(weights: np.ndarray, basis: np.ndarray, gram: bool):
@@ -126,14 +132,29 @@ def latent_space(texts: DataFrame, weights: np.ndarray, n_texts: int, fit_docume
     def summed(basis: np.ndarray, gram: bool) -> np.ndarray:
         shared = sc.broadcast(basis.astype(np.float32))
         parts = map_batches(sample, _fit_rows(weights, shared, gram), "part binary").toLocalIterator()
-        return sum((np.frombuffer(r.part, "<f4").astype(np.float64) for r in parts), np.zeros(1)).reshape(-1, basis.shape[1])
+        total = sum((np.frombuffer(r.part, "<f4").astype(np.float64) for r in parts), np.zeros(1)).reshape(-1, basis.shape[1])
+        shared.destroy()
+        return total
 
     start = np.random.default_rng(5).standard_normal((len(weights), DIMENSIONS + SPARE))
     basis = np.linalg.qr(summed(start, gram=False) + 1e-9 * start)[0]
     values, turn = np.linalg.eigh(summed(basis, gram=True))
     lead = np.argsort(-values)[:DIMENSIONS]
     scale = 1 / np.sqrt(np.maximum(values[lead], 1e-6 * max(values.max(), 1e-9)))
-    return (weights[:, None] * (basis @ (turn[:, lead] * scale))).astype(np.float32)
+    return weights[:, None] * _spread_unseen(basis @ (turn[:, lead] * scale))
+
+
+def _spread_unseen(space: np.ndarray) -> np.ndarray:
+    """Give every term that the fit hardly met a random direction of usual length.
+
+    Such terms stand in short texts or behind the last full passage of a text.
+    With coordinates near 0, texts made of them would have no place.
+    """
+    length = np.linalg.norm(space, axis=1)
+    usual = np.median(length[length > 1e-3 * length.max()])
+    unseen = np.flatnonzero(length < 1e-3 * usual)
+    space[unseen] = np.random.default_rng(6).standard_normal((len(unseen), space.shape[1])) * usual / math.sqrt(space.shape[1])
+    return space.astype(np.float32)
 
 
 def _grid(block: Block, size: int) -> np.ndarray:
@@ -161,12 +182,38 @@ class Item:
     answer_places: dict[int, int]
 
 
+@dataclass
+class Passages:
+    """Passages of one length from all items: vectors of the queries, and hashes of every passage for word-for-word copies."""
+
+    vectors: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+    hashes: np.ndarray
+    hash_item: np.ndarray
+    hash_offset: np.ndarray
+
+    def near(self, placed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of ``placed`` with the item and offset of each query that is near, in order, some at a time."""
+        near = np.flatnonzero(placed @ self.vectors >= LEAST_COSINE)
+        for i in range(0, len(near), CANDIDATES):
+            row, query = np.divmod(near[i : i + CANDIDATES], len(self.item))
+            yield row, self.item[query], self.offset[query]
+
+    def equal(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for passages that an item has word for word."""
+        lo, hi = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        row = np.repeat(np.arange(len(hashes)), hi - lo)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[row]
+        return row, self.hash_item[nth], self.hash_offset[nth]
+
+
 class Queries:
     """Passages of the benchmark items, by length."""
 
     def __init__(self, items: list[tuple[object, bytes]], space: np.ndarray):
         self.items: list[Item] = []
-        by_size: dict[int, tuple[list, list, list]] = {}
+        by_size: dict[int, tuple[list, ...]] = {}
         #: A bit for each item and term, set if the item has the term.
         self.has = np.zeros((len(items), 1 << TERM_BITS >> 3), np.uint8)
         for item_id, text in items:
@@ -177,24 +224,31 @@ class Queries:
             words, terms = block.word_hashes().tolist(), _terms(block)
             last = Block([text.strip().rstrip(b".!?").replace(b"\n", b".").rpartition(b". ")[2].lower()], SEPARATORS).n_words[0]
             size = 1 << int(math.log2((n + 1) / 2))
-            offsets = np.arange(n - size + 1)
-            queries, of, where = by_size.setdefault(size, ([], [], []))
-            queries.append(_place(terms, offsets, size, space))
-            np.bitwise_or.at(self.has[len(self.items)], terms >> 3, (1 << (terms & 7)).astype(np.uint8))
-            of += [len(self.items)] * len(offsets)
-            where += offsets.tolist()
+            nth, every = len(self.items), np.arange(n - size + 1)
+            asked = every[:: max(1, size // QUERIES_A_PASSAGE)]
+            parts = (_place(terms, asked, size, space), np.full(len(asked), nth), asked,
+                     range_hashes(block.word_hashes(), every, every + size), np.full(len(every), nth), every)
+            for column, part in zip(by_size.setdefault(size, ([], [], [], [], [], [])), parts, strict=True):
+                column.append(part)
+            np.bitwise_or.at(self.has[nth], terms >> 3, (1 << (terms & 7)).astype(np.uint8))
             answer = min(n, max(ANSWER_WORDS, int(last)))
             self.items.append(Item(item_id, n, word_places(words), answer, word_places(words[-answer:])))
         self.lengths = np.array([item.n for item in self.items], np.int64)
-        self.by_size = {s: (np.vstack(q).T.copy(), np.array(of), np.array(where)) for s, (q, of, where) in by_size.items()}
-
-    def shared(self, item: np.ndarray, terms: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-        """How many of the words from ``lo`` to ``hi`` each item has too."""
-        count = np.zeros(len(item), np.int64)
-        row = item * self.has.shape[1]
+        self.by_size = {}
+        for size, columns in by_size.items():
+            vectors, item, offset, *hashed = (np.concatenate(c) for c in columns)
+            order = np.argsort(hashed[0], kind="stable")
+            self.by_size[size] = Passages(vectors.T.copy(), item, offset, *(h[order] for h in hashed))
+
+    def shared(self, item: np.ndarray, terms: tuple[np.ndarray, np.ndarray], lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        """How many of the words from ``lo`` to ``hi`` each item has too; ``terms`` are the words' places in ``has``."""
+        count = np.zeros(len(item), np.int32)
+        row, has, least = item * self.has.shape[1], self.has.ravel(), (hi - lo).min() if len(lo) else 0
+        byte, bit = terms
         for i in range((hi - lo).max(initial=0)):
-            term = terms[np.minimum(lo + i, len(terms) - 1)]
-            count += (self.has.ravel()[row + (term >> 3)] >> (term & 7) & 1) * (lo + i < hi)
+            at = lo + i if i < least else np.minimum(lo + i, len(byte) - 1)
+            found = (has[row + byte[at]] & bit[at]) != 0
+            count += found if i < least else found & (lo + i < hi)
         return count
 
 
@@ -224,16 +278,15 @@ def _search(queries, space):
             rows = []
             for offset, block in blocks(_lowered(batch.column(1).to_pylist()), separators=SEPARATORS):
                 terms, words, text_of, best = _terms(block), block.word_hashes(), block.text_of_words(), {}
-                for size, (vectors, of, where) in asked.by_size.items():
+                places = terms >> 3, (1 << (terms & 7)).astype(np.uint8)
+                for size, passages in asked.by_size.items():
                     at = _grid(block, size)
+                    row, item, where = passages.equal(range_hashes(words, at, at + size))
+                    _check(asked, block, words, places, text_of, size, at[row], item, where, best)
                     for lo in range(0, len(at), ROWS):
                         part = at[lo : lo + ROWS]
-                        near = np.flatnonzero(_place(terms, part, size, table) @ vectors >= LEAST_COSINE)
-                        for i in range(0, len(near), CANDIDATES):
-                            passage, query = np.divmod(near[i : i + CANDIDATES], len(of))
-                            for text, item, start, lowest, highest in _alike(asked, block, terms, text_of, size, part[passage], where[query], of[query]):
-                                if best.get((text, item), (0.0,))[0] < 1:
-                                    _verify(asked.items[item], (text, item), start, int(block.first[text]), lowest, words[lowest:highest].tolist(), best)
+                        for row, item, where in passages.near(_place(terms, part, size, table)):
+                            _check(asked, block, words, places, text_of, size, part[row], item, where, best)
                 rows += [(offset + text, asked.items[item].id, *found) for (text, item), found in best.items()]
             if rows:
                 text, item, common, answer, start = zip(*rows, strict=True)
@@ -242,7 +295,15 @@ def _search(queries, space):
     return work
 
 
-def _alike(asked: Queries, block: Block, terms: np.ndarray, text_of: np.ndarray, size: int,
+def _check(asked: Queries, block: Block, words: np.ndarray, places: tuple[np.ndarray, np.ndarray], text_of: np.ndarray, size: int,
+           passage: np.ndarray, item: np.ndarray, where: np.ndarray, best: dict) -> None:
+    """Verify the candidates that have enough words in common with their item."""
+    for text, nth, start, lo, hi in _alike(asked, block, places, text_of, size, passage, where, item):
+        if best.get((text, nth), (0.0,))[0] < 1:
+            _verify(asked.items[nth], (text, nth), start, int(block.first[text]), lo, words[lo:hi].tolist(), best)
+
+
+def _alike(asked: Queries, block: Block, places: tuple[np.ndarray, np.ndarray], text_of: np.ndarray, size: int,
            passage: np.ndarray, where: np.ndarray, item: np.ndarray) -> set[tuple[int, int, int, int, int]]:
     """Candidates around which enough of the item's words lie, in any order.
 
@@ -251,14 +312,14 @@ def _alike(asked: Queries, block: Block, terms: np.ndarray, text_of: np.ndarray,
     """
     # The queries of an item stand together, and their candidates for one passage share its count.
     first = np.flatnonzero((np.diff(passage, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
-    shared = asked.shared(item[first], terms, passage[first], passage[first] + size)
+    shared = asked.shared(item[first], places, passage[first], passage[first] + size)
     kept = np.repeat(shared >= LEAST_SHARED * size, np.diff(first, append=len(item)))
     passage, where, item = passage[kept], where[kept], item[kept]
     text, start, n = text_of[passage], passage - where, asked.lengths[item]
     slack = n // 4 + 1
     lo, hi = np.maximum(block.first[text], start - slack), np.minimum(block.first[text + 1], start + n + slack)
     # No more words than these can be found in order.
-    kept = asked.shared(item, terms, lo, hi) / n >= LEAST_COMMON
+    kept = asked.shared(item, places, lo, hi) / n >= LEAST_COMMON
     return set(zip(*(x[kept].tolist() for x in (text, item, start, lo, hi)), strict=True))
 
 
