@@ -9,6 +9,7 @@ from txnrisk.operators import iforest
 from txnrisk.plans import job_queries as jq
 from txnrisk.plans import jobs
 from txnrisk.plans import outlier_queries as oq
+from txnrisk.session import reuse
 from txnrisk.sources import files, tables
 from txnrisk.streaming import streams
 
@@ -93,3 +94,29 @@ def test_streamed_scores_equal_batch_scores(spark, sf001, trained):
     both = streamed.select("txn_id", F.col("fraud_probability").alias("p")).toPandas().merge(batch.toPandas(), on="txn_id", how="outer")
     assert len(both) == incoming.select("txn_id").distinct().count()
     assert (both.p - both.fraud_probability).abs().max() < 1e-9 and both.notna().all(axis=None)
+
+
+def test_changed_transfers_lead_to_new_training(spark, sf001, monkeypatch):
+    folder = tables.fresh_dir(spark, "changing")
+    src = tables.transfers(spark, sf001).limit(300).transform(reuse)
+    stores = []
+    monkeypatch.setattr(jq, "train_job", lambda spark, data_dir: stores.append(jq.store_dir(spark, data_dir)))
+    monkeypatch.setattr(jobs, "store_complete", lambda spark, target: target in stores)
+
+    def trained(rows) -> int:
+        rows.write.mode("overwrite").parquet(tables.table_path(folder, "transfers"))
+        assert jq.ensure_store(spark, folder) in stores
+        return len(stores)
+
+    assert trained(src) == 1
+    assert trained(src.repartition(3, "amount")) == 1
+    one = F.col("txn_id") == src.agg(F.min("txn_id")).first()[0]
+    assert trained(src.withColumn("amount", F.when(one, F.col("amount") + 1).otherwise(F.col("amount")))) == 2
+    assert trained(src.union(src.where(one))) == 3
+
+
+def test_fingerprint_tells_apart_which_value_is_null(spark):
+    one, other = (spark.createDataFrame([row], "a long, b long") for row in ((5, None), (None, 5)))
+    assert tables.fingerprint(one) != tables.fingerprint(other)
+    assert tables.fingerprint(one.union(other)) == tables.fingerprint(other.union(one))
+    assert tables.fingerprint(one.limit(0)) == tables.fingerprint(other.limit(0))

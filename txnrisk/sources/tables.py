@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRANSFERS_SCHEMA = T.StructType(
@@ -100,6 +101,17 @@ def stable_dir(spark: SparkSession, purpose: str, key: str) -> str:
     return join_path(shared_root(spark), "txnrisk", purpose, digest)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A digest of a table's contents that doesn't depend on the order of its rows.
+
+    Adds up one hash for each row, repeats included. Hashes skip nulls, so every
+    row is hashed together with the places of its nulls.
+    """
+    row = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+    n, total = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+    return f"{n}-{total}"
+
+
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
