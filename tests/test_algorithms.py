@@ -162,6 +162,47 @@ def test_tree_shap_matches_brute_force():
         assert base == pytest.approx(value(x, set()))
 
 
+def test_tree_shap_of_deep_trees_by_tables_and_by_single_patterns():
+    """Paths that meet a feature several times, for few rows and for more rows than a path has patterns."""
+    rng = np.random.default_rng(8)
+    d, nodes = 5, []
+
+    def grow(depth, cover):
+        i = len(nodes)
+        nodes.append(None)
+        if depth == 0 or cover < 2:
+            nodes[i] = (0, i, -1, -1, -1, 0.0, cover, rng.random())
+            return i
+        part = int(rng.integers(1, cover))
+        left, right = grow(depth - 1, part), grow(depth - 1, cover - part)
+        nodes[i] = (0, i, left, right, int(rng.integers(d)), rng.normal(), cover, 0.0)
+        return i
+
+    grow(7, 5000)
+    table = pd.DataFrame(nodes, columns=["tree", "id", "left", "right", "feature", "threshold", "cover", "value"])
+    X = rng.normal(size=(40, d))
+
+    def value(x, known, i=0):
+        _, _, left, right, f, threshold, cover, leaf = nodes[i]
+        if left < 0:
+            return leaf
+        if f in known:
+            return value(x, known, left if x[f] <= threshold else right)
+        return sum(value(x, known, c) * nodes[c][6] / cover for c in (left, right))
+
+    trees = treeshap.compile_forest(table)
+    phi, base = treeshap.ensemble_shap(X, trees, d)
+    assert base == pytest.approx(value(X[0], ()))
+    for r in (0, 7, 39):
+        assert np.allclose(phi[r], _brute_shapley(lambda S: value(X[r], S), d), atol=1e-12)
+    few = treeshap.FEW_PATTERNS
+    try:
+        treeshap.FEW_PATTERNS = 0
+        assert np.allclose(treeshap.ensemble_shap(X[:3], trees, d)[0], phi[:3], atol=1e-12)
+    finally:
+        treeshap.FEW_PATTERNS = few
+
+
 def test_kernel_shap_adds_up(spark):
     rng = np.random.default_rng(4)
     d = 5
