@@ -76,6 +76,22 @@ def test_exact_quantiles_match_numpy(spark):
     assert got == pytest.approx(list(np.quantile(vals, [0.1, 0.25, 0.5, 0.75, 0.95])), rel=1e-12)
 
 
+def test_exact_quantiles_rank_only_values_near_the_wanted_positions(spark):
+    """Ties across a bracket's ends, groups of one value or one row, and a sketch too coarse to trust."""
+    rng = np.random.default_rng(9)
+    groups = {"spread": rng.normal(size=6000), "ties": np.repeat([1.0, 2.0, 3.0, 4.0], [1500, 1500, 1, 2999]),
+              "same": np.full(50, -3.5), "one": np.array([7.25])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [("empty", None)], "g STRING, v DOUBLE")
+    probs = [0.0, 0.25, 0.5, 0.503, 0.75, 1.0]
+    for accuracy in (10_000, 200, 3):
+        got = ranking.exact_quantiles(df.repartition(5), "g", "v", probs, accuracy=accuracy)
+        assert set(got) == set(groups)
+        for g, vs in groups.items():
+            assert got[g] == pytest.approx(list(np.quantile(vs, probs)), rel=1e-12)
+    missing = ranking._values_at(df.toDF("_g", "_v").dropna(), {"spread": [(0.0, 0.1)]}, {"spread": [0, 3100]}, None)
+    assert missing == {("spread", 3100): np.sort(groups["spread"])[3100]}
+
+
 def test_samples_are_exact_and_independent_of_partitioning(spark):
     df = spark.range(5000).select(F.col("id").alias("txn_id"), (F.col("id") % 7 == 0).cast("int").alias("isFraud"))
     a = {r[0] for r in sampling.sample_rows(df, 123, purpose="t").collect()}
@@ -250,3 +266,43 @@ def test_smote_rows_lie_on_neighbour_segments(spark):
         assert ok
     with pytest.raises(ValueError):
         resample.smote(df.where("isFraud = 0 or txn_id < 3"))
+
+
+def test_keyed_permutations_move_every_position_once():
+    for n in (1, 2, 3, 64, 65, 1000, 4097):
+        moved = [explain.keyed_permutation(np.arange(n), n, key) for key in (1, 2 ** 64 - 1)]
+        assert all((np.sort(m) == np.arange(n)).all() for m in moved)
+        assert n < 64 or (moved[0] != moved[1]).mean() > 0.9
+    first = np.bincount([explain.keyed_permutation(np.arange(5), 5, key)[0] for key in range(5000)], minlength=5)
+    assert first.min() > 850 and first.max() < 1150
+
+
+def test_permutation_importance_of_a_known_rule(spark):
+    """The rule reads one of two features and is always right; permuting that one leaves matches by chance."""
+    df = spark.range(4000).select(F.col("id").alias("txn_id"), (F.col("id") % 4 == 0).cast("int").alias("label"),
+                                  (F.col("id") % 4).cast("double").alias("used"), F.col("id").alias("unused"))
+    rule = lambda cols: (cols["used"] == 0).cast("int")
+    got = explain.permutation_importance(df, ["used", "unused"], rule).toPandas().set_index("feature")
+    assert (got.baseline_accuracy == 1.0).all()
+    assert got.loc["used", "importance_mean"] == pytest.approx(2 * 0.25 * 0.75, abs=0.03)
+    assert 0 < got.loc["used", "importance_std"] < 0.03
+    assert got.loc["unused", "importance_mean"] == got.loc["unused", "importance_std"] == 0.0
+    again = explain.permutation_importance(df.repartition(7), ["used", "unused"], rule).toPandas().set_index("feature")
+    assert again.loc[got.index].equals(got)
+
+
+def test_lime_recovers_the_signs_of_a_linear_model(spark):
+    """Many rows in one run; a value in the same high bin speaks for fraud where the coefficient is positive."""
+    rng = np.random.default_rng(3)
+    names = ["up", "down", "idle", "flag"]
+    train = spark.createDataFrame(pd.DataFrame(rng.normal(size=(2000, 3)), columns=names[:3]))
+    bins = explain.quartile_bins(train, names[:3]).toPandas()
+    model = models.LinearModel(np.array([1.0, -1.0, 0.0, 2.0]), -1.0, 1)
+    rows = spark.createDataFrame([(i, [2.0, 2.0, 0.1, 1.0] if i % 2 else [-2.0, -2.0, 0.1, 0.0]) for i in range(40)],
+                                 "txn_id LONG, features ARRAY<DOUBLE>")
+    found = explain.lime_explain(rows, bins, {"flag": ([0.0, 1.0], [0.6, 0.4])}, model.scorer(), names).toPandas()
+    assert len(found) == 40 * 4 and found.groupby("txn_id")["rank"].apply(list).map(lambda r: r == [1, 2, 3, 4]).all()
+    weights = found.pivot(index="txn_id", columns="feature", values="weight")
+    side = np.where(weights.index % 2 == 1, 1, -1)
+    assert (weights.up * side > 0.05).all() and (weights.down * side < -0.05).all() and (weights.flag * side > 0.05).all()
+    assert (weights.idle.abs() < 0.03).all()

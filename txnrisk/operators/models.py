@@ -76,8 +76,8 @@ class LinearScorer:
 def _newton_pass(data: DataFrame, beta: np.ndarray, d: int, label: str) -> tuple:
     """One distributed pass: weighted loss, gradient and Hessian of the log-likelihood at ``beta``.
 
-    Each task reduces its Arrow batches to one (d+1)^2 matrix; the driver sums
-    one small partial per task.
+    Each task reduces its Arrow batches to one row of sums. The executors add
+    these rows up place by place, so the driver receives one matrix.
     """
     b = beta.tolist()
 
@@ -98,12 +98,11 @@ def _newton_pass(data: DataFrame, beta: np.ndarray, d: int, label: str) -> tuple
             loss += float((w * (np.logaddexp(0.0, z) - y * z)).sum())
             g += x.T @ (w * (p - y))
             h += x.T @ (x * (w * p * (1 - p))[:, None])
-        yield pd.DataFrame({"loss": [loss], "g": [g.tolist()], "h": [h.ravel().tolist()]})
+        yield pd.DataFrame({"sums": [np.concatenate([[loss], g, h.ravel()]).tolist()]})
 
-    parts = data.mapInPandas(part, "loss DOUBLE, g ARRAY<DOUBLE>, h ARRAY<DOUBLE>").collect()
-    loss = sum(r["loss"] for r in parts)
-    g = np.sum([np.asarray(r["g"]) for r in parts], axis=0)
-    h = np.sum([np.asarray(r["h"]) for r in parts], axis=0).reshape(d + 1, d + 1)
+    parts = data.mapInPandas(part, "sums ARRAY<DOUBLE>").select(F.posexplode("sums"))
+    sums = np.array([r[1] for r in sorted(parts.groupBy("pos").agg(F.sum("col")).collect())])
+    loss, g, h = float(sums[0]), sums[1:d + 2], sums[d + 2:].reshape(d + 1, d + 1)
     return loss, g, h
 
 

@@ -113,50 +113,92 @@ def running_totals(
 
 
 def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: list[float],
-                    rows_per_bucket: int | None = None) -> dict:
+                    rows_per_bucket: int | None = None, accuracy: int = 10_000) -> dict:
     """Exact p-quantiles of ``value_col`` per group, interpolated linearly at position p*(n-1).
 
-    Nulls are ignored and equal values count with their multiplicity. Values
-    are first counted (one row per distinct value), the counts are given
-    distributed running totals, and only the rows covering the wanted
-    positions reach the driver. Returns ``{group: [q for p in probs]}``.
+    Nulls are ignored and equal values count with their multiplicity. A
+    quantile sketch brackets each wanted position; one more pass counts the
+    values outside the brackets and keeps the distinct values inside them,
+    about 4/``accuracy`` of all for each quantile, so only those are shuffled
+    and ranked. Should a bracket miss its position, its group is ranked whole.
+    Returns ``{group: [q for p in probs]}``.
     """
-    vc = (df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col)
-          .agg(F.count(F.lit(1)).alias("_c"))).persist(REUSE)
-    try:
-        return _quantiles_from_counts(df, vc, group_col, value_col, probs, rows_per_bucket)
-    finally:
-        vc.unpersist()
-
-
-def _quantiles_from_counts(df, vc, group_col, value_col, probs, rows_per_bucket):
-    totals = {r[0]: r[1] for r in vc.groupBy(group_col).agg(F.sum("_c")).collect()}
-    if not totals:
-        return {}
-    cum = running_totals(vc, [group_col], [value_col], ["_c"], rows_per_bucket=rows_per_bucket)
-    wanted = []
-    for g, n in totals.items():
-        for p in probs:
-            pos = p * (n - 1)
-            wanted += [(g, int(math.floor(pos))), (g, int(math.ceil(pos)))]
-    spark = df.sparkSession
-    targets = spark.createDataFrame(sorted(set(wanted)), f"{group_col} {df.schema[group_col].dataType.simpleString()}, _k LONG")
-    hit = cum.join(F.broadcast(targets), group_col).where(
-        (F.col("cum__c") - F.col("_c") <= F.col("_k")) & (F.col("_k") < F.col("cum__c")))
-    at = {(r[0], r[1]): r[2] for r in hit.select(group_col, "_k", value_col).collect()}
+    values = df.select(F.col(group_col).alias("_g"), F.col(value_col).alias("_v")).dropna()
+    margin = 2.0 / accuracy
+    cuts = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+    sketch = values.groupBy("_g").agg(F.count(F.lit(1)), F.min("_v"), F.max("_v"),
+                                      F.percentile_approx("_v", cuts, accuracy)).collect()
+    totals, brackets, whole = {}, {}, {}
+    for group, n, least, most, found in sketch:
+        totals[group], whole[group] = n, [(least, most)]
+        ends = [(least if cuts[i] == 0.0 else found[i], most if cuts[i + 1] == 1.0 else found[i + 1])
+                for i in range(0, len(cuts), 2)]
+        brackets[group] = _merged(ends)
+    wanted = {g: sorted({f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)}) for g, n in totals.items()}
+    at = _values_at(values, brackets, wanted, rows_per_bucket) if totals else {}
+    missed = {g: ks for g, ks in wanted.items() if any((g, k) not in at for k in ks)}
+    if missed:
+        at |= _values_at(values, {g: whole[g] for g in missed}, missed, rows_per_bucket)
     out = {}
     for g, n in totals.items():
-        qs = []
+        out[g] = []
         for p in probs:
             pos = p * (n - 1)
-            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-            a, b = at[(g, lo)], at[(g, hi)]
-            t = pos - lo
-            qs.append(a if lo == hi or a == b else a + (b - a) * t)
-        out[g] = qs
+            lo, hi = at[g, math.floor(pos)], at[g, math.ceil(pos)]
+            out[g].append(lo if lo == hi else lo + (hi - lo) * (pos - math.floor(pos)))
     return out
 
 
+def _merged(brackets: list[tuple]) -> list[tuple]:
+    """Closed intervals in ascending order, overlapping ones joined."""
+    out = []
+    for lo, hi in sorted(brackets):
+        if out and lo <= out[-1][1]:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
+
+
+def _values_at(values: DataFrame, brackets: dict, wanted: dict, rows_per_bucket: int | None) -> dict:
+    """``{(group, position): value}`` for the wanted 0-based positions that lie inside a bracket of their group."""
+    spark = values.sparkSession
+    types = {f.name: f.dataType.simpleString() for f in values.schema.fields}
+    # One row per group, with two numbers for each wanted quantile.
+    bounds = spark.createDataFrame([(g, [b[0] for b in bs], [b[1] for b in bs]) for g, bs in brackets.items()],
+                                   f"_g {types['_g']}, _lo ARRAY<{types['_v']}>, _hi ARRAY<{types['_v']}>")
+    most = max(len(bs) for bs in brackets.values())
+    # A value's part is the number of brackets below it; outside all brackets it only counts.
+    part, inside = F.lit(0), F.lit(False)
+    for i in range(most):
+        lo, hi = F.get("_lo", F.lit(i)), F.get("_hi", F.lit(i))
+        part = part + F.when(F.col("_v") > hi, 1).otherwise(0)
+        inside = inside | F.coalesce(F.col("_v").between(lo, hi), F.lit(False))
+    counts = (values.join(F.broadcast(bounds), "_g")
+              .select("_g", part.alias("_part"), F.when(inside, F.col("_v")).alias("_v"))
+              .groupBy("_g", "_part", "_v").agg(F.count(F.lit(1)).alias("_c"))).persist(REUSE)
+    try:
+        sizes = {(r[0], r[1]): (r[2], r[3]) for r in counts.groupBy("_g", "_part").agg(
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0)),
+            F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0))).collect()}
+        targets = []
+        for g, positions in wanted.items():
+            start = 0
+            for i in range(len(brackets[g]) + 1):
+                outside, within = sizes.get((g, i), (0, 0))
+                start += outside
+                targets += [(g, i, k, k - start) for k in positions if start <= k < start + within]
+                start += within
+        if not targets:
+            return {}
+        ranked = running_totals(counts.where("_v is not null"), ["_g", "_part"], ["_v"], ["_c"], rows_per_bucket=rows_per_bucket)
+        picks = spark.createDataFrame(targets, f"_g {types['_g']}, _part INT, _position LONG, _k LONG")
+        hit = ranked.join(F.broadcast(picks), ["_g", "_part"]).where("cum__c - _c <= _k and _k < cum__c")
+        return {(r[0], r[1]): r[2] for r in hit.select("_g", "_position", "_v").collect()}
+    finally:
+        counts.unpersist()
+
+
 def smallest_k(df: DataFrame, group_cols: list[str], key_col: str, tie_col: str, quota: DataFrame | dict | int,
                rows_per_bucket: int | None = None) -> DataFrame:
     """Rows with the ``quota`` smallest ``(key_col, tie_col)`` within each group.

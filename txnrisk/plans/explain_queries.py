@@ -59,10 +59,9 @@ def _raw_train(spark, data_dir) -> DataFrame:
     return rows.training_rows(tables.transfers(spark, data_dir), tables.split_tags(spark, data_dir))
 
 
-def lime_explain(spark: SparkSession, data_dir: str, txn_id: int | None = None) -> DataFrame:
-    """Ten strongest weights of a local ridge surrogate of the logistic regression around one test transaction."""
+def _surrogates(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
+    """Local surrogates of the logistic regression around the test transactions ``ids``."""
     inp = model_inputs(spark, data_dir)
-    scorer = _logistic(inp)
     train_scaled = inp.fitted.transform(_raw_train(spark, data_dir))
     bins = explain.quartile_bins(train_scaled, NUMERIC_FEATURES).toPandas()
     onehots = inp.fitted.onehot_names
@@ -72,12 +71,18 @@ def lime_explain(spark: SparkSession, data_dir: str, txn_id: int | None = None)
         for i, name in enumerate(onehots):
             p1 = float(freq[f"p{i}"] or 0.0)
             categorical[name] = ([0.0, 1.0], [1.0 - p1, p1])
-    if txn_id is None:
-        row = explain_sample(spark, data_dir, 1)
-    else:
-        row = explain_sample(spark, data_dir, txn_id=txn_id)
-    target = inp.test_all_labels.join(row, C.ID).select(C.ID, "features")
-    return explain.lime_explain(target, bins, categorical, scorer, inp.fitted.feature_names)
+    target = inp.test_all_labels.join(ids, C.ID).select(C.ID, "features")
+    return explain.lime_explain(target, bins, categorical, _logistic(inp), inp.fitted.feature_names)
+
+
+def lime_explain(spark: SparkSession, data_dir: str, txn_id: int | None = None) -> DataFrame:
+    """Ten strongest weights of a local ridge surrogate of the logistic regression around one test transaction."""
+    return _surrogates(spark, data_dir, explain_sample(spark, data_dir, 1, txn_id=txn_id))
+
+
+def lime_explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same surrogates around every sampled test transaction, to compare them with Shapley values."""
+    return _surrogates(spark, data_dir, explain_sample(spark, data_dir))
 
 
 PERMUTED_FEATURES = ["amount", "orig_balance_error", "dest_balance_error", "step"]

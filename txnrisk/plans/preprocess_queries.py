@@ -9,6 +9,7 @@ from txnrisk import config as C
 from txnrisk.operators import encoding, rows, scaling
 from txnrisk.operators.preprocess import NUMERIC_FEATURES, TxnPreprocessor
 from txnrisk.plans.sql_common import DEST_ERROR, DISTINCT_TRANSFERS, ORIG_ERROR, SPLIT_TRANSFERS
+from txnrisk.session import reuse
 from txnrisk.sources import tables
 
 MONEY = C.MONEY_COLUMNS
@@ -19,7 +20,10 @@ def _split_txns(spark, data_dir) -> DataFrame:
 
 
 def _scaled(spark, data_dir, method: str, approx: bool = False) -> DataFrame:
-    txns = _split_txns(spark, data_dir)
+    txns = _split_txns(spark, data_dir).select(C.ID, C.SPLIT, *MONEY)
+    if method == "robust" and not approx:
+        # Read twice for the quantiles and once more to apply them.
+        txns = reuse(txns)
     train = txns.where(F.col(C.SPLIT) == "train")
     if method == "robust":
         stats = scaling.fit_robust(train, MONEY, approx=approx)
