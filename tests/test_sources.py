@@ -23,6 +23,26 @@ def test_csv_round_trip_keeps_every_value(spark, odd):
     assert inferred.columns == back.columns
 
 
+def test_large_csv_is_shared_by_tasks_unless_texts_hold_line_breaks(spark):
+    """Both ways return the same rows; the texts are made up for the test."""
+    texts = ['plain', 'a "quoted" word', 'comma, here', '', None, ' blank ', '"', 'é']
+    breaks = ['two\nlines', '"x"\n"y"', 'return\rhere']
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for extra, many in [([], True), *[([b], False) for b in breaks]]:
+            kinds = texts + extra
+            src = spark.createDataFrame([(i, kinds[i % len(kinds)]) for i in range(6000)], "id LONG, note STRING")
+            out = tempfile.mkdtemp(prefix="csv-")
+            files.write_csv(src.coalesce(1), out)
+            back = files.read_csv(spark, out, src.schema)
+            assert (back.rdd.getNumPartitions() > 1) == many
+            assert sorted(back.collect()) == sorted(src.collect())
+            assert files.discover_csv(spark, out).first()["rows"] == 6000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_discovery_finds_csv_at_any_depth(spark, sf001):
     root = tempfile.mkdtemp(prefix="tree-")
     src = tables.transfers(spark, sf001)
