@@ -73,3 +73,14 @@ def test_articles_in_layout_wrappers_are_read():
     comments = "<section class=comments><article><p>First!</p></article></section>"
     html = f"<div class='content with-sidebar'><p>Menu</p><article><p>Story</p>{comments}</article></div>"
     assert main_text(html, set(), set(), set()) == "Story"
+
+
+def test_articles_in_a_form_around_the_page_are_read():
+    html = "<form id=page><nav>Menu</nav><article><p>Story</p><form><p>Write to us</p></form></article></form>"
+    assert main_text(html, set(), set(), set()) == "Story"
+    assert main_text(f"<aside>{html}</aside>", set(), set(), set()) == ""
+
+
+def test_headings_keep_their_text_whatever_their_id():
+    html = "<article><h2 id='search-and-navigation'>Search and navigation</h2><p>Story</p><h3 class=related>More</h3></article>"
+    assert main_text(html, set(), set(), set()) == "Search and navigation\n\nStory"

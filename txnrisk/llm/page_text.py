@@ -39,6 +39,7 @@ MAIN = frozenset(["article", "main"])
 CHROME = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
     disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Page headers; inside an article they hold its title.
 HEADER = frozenset(["header"])
 
@@ -115,13 +116,17 @@ class Page:
         if tag in VOID:
             return
         around, named = self.stack[-1], ""
-        if "=" in attributes:
+        # A heading's id is made from its words, so it says nothing about the part of the page.
+        if "=" in attributes and not (tag in HEADINGS and "class" not in attributes.lower()):
             named = " ".join("".join(m) for m in _NAMED.findall(attributes))
         words = set(_NAME.findall(named.lower())) if named else frozenset()
         unread = around.unread or tag in UNREAD or (tag in HEADER and not around.in_main)
         if tag in MAIN:
             # Layout wrappers have names such as "with-sidebar"; articles within an article are its comments or teasers.
-            marked = around.marked and any(e.tag == "article" for e in self.stack)
+            within = any(e.tag == "article" for e in self.stack)
+            marked = around.marked and within
+            # Some servers wrap the whole page in one form.
+            unread = around.unread and (within or any(e.tag != "form" and e.tag in UNREAD | HEADER for e in self.stack))
         else:
             marked = around.marked or (bool(words & HEADER) and not around.in_main) or (bool(words & CHROME) and tag not in ("html", "body"))
         path = f"{around.path}/{tag}.{named}" if is_block and named else f"{around.path}/{tag}" if is_block else around.path
