@@ -31,6 +31,21 @@ def test_knn_compares_few_rows_of_a_large_table(spark):
     assert 0 < compared.value < 0.1 * len(points) ** 2
 
 
+def test_work_for_one_row_hardly_grows_with_the_table():
+    """Made-up balances that rise and fall together: eight times the rows, about as many comparisons for each."""
+    rng = np.random.default_rng(3)
+    old, amount = rng.lognormal(11, 1.5, size=(2, 32_000))
+    X = np.column_stack([rng.integers(1, 700, 32_000), amount, old, old + amount, rng.integers(0, 2, (32_000, 8))]).astype(float)
+    ids, work = np.arange(len(X)), []
+    for n in (4_000, 32_000):
+        order, counts, near, distance, compared = neighbours._nearest(ids[:n], X[:n], np.full(n, np.inf), ids[:n], X[:n], 5, True)
+        work.append(compared / n)
+        want = neighbours.pairwise_brute_force(*(pd.DataFrame({"id": ids[:m], "x": list(X[:m])}) for m in (300, n)), 5, True)
+        assert (counts == 5).all()
+        assert (near.reshape(-1, 5)[np.argsort(order)][:300].ravel() == want.neighbour_id).all()
+    assert work[1] < 2 * work[0]
+
+
 @pytest.mark.parametrize("exclude_self", [False, True])
 @pytest.mark.parametrize("broadcast_rows,block_rows", [(10_000, 4096), (10, 64)])
 def test_knn_matches_brute_force(spark, exclude_self, broadcast_rows, block_rows):
