@@ -58,3 +58,10 @@ def test_best_split_equals_trying_all():
         assert np.isclose(tried[candidate[node], cut[node]], min(tried.values()))
         np.testing.assert_allclose(left[node], parts[node, candidate[node], :cut[node] + 1].sum(axis=0))
     assert candidate[5] == -1
+
+
+def test_short_tables_are_explained_by_all_cores(spark):
+    _, df = labelled_rows(spark, 300)
+    cores = spark.sparkContext.defaultParallelism
+    model = models.fit_forest(df, n_trees=3, max_depth=3)
+    assert treeshap.explain(df, model.nodes, list("abcd")).rdd.getNumPartitions() == cores
