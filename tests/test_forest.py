@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from txnrisk.operators import forest, models, treeshap
+from txnrisk.operators import forest, iforest, models, treeshap
 from txnrisk.sources import tables
 
 
@@ -60,8 +61,10 @@ def test_best_split_equals_trying_all():
     assert candidate[5] == -1
 
 
-def test_short_tables_are_explained_by_all_cores(spark):
+def test_short_tables_are_explained_and_scored_by_all_cores(spark):
     _, df = labelled_rows(spark, 300)
     cores = spark.sparkContext.defaultParallelism
+    nodes, psi = iforest.fit(df.select("txn_id", F.array(F.col("features")[0], F.col("features")[1]).alias("features")), 5, 64)
     model = models.fit_forest(df, n_trees=3, max_depth=3)
     assert treeshap.explain(df, model.nodes, list("abcd")).rdd.getNumPartitions() == cores
+    assert iforest.score(df, nodes, psi).rdd.getNumPartitions() == cores
