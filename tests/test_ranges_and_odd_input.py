@@ -7,6 +7,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from txnrisk.functions import uniform
 from txnrisk.operators import explain, iforest, metrics, quality, ranking, sampling
 from txnrisk.sources import files
 
@@ -73,3 +74,10 @@ def test_more_than_sixty_features_are_explained(spark):
     total = F.aggregate("features", F.lit(0.0), lambda a, v: a + v)
     shap = explain.kernel_shap(rows, background, lambda df: df.withColumn("fraud_probability", total), [f"f{i}" for i in range(d)], budget=200).collect()
     np.testing.assert_allclose([r.shap_value for r in sorted(shap, key=lambda r: int(r.feature[1:]))], row, atol=1e-6)
+
+
+def test_many_tasks_share_the_ranking_of_draws(spark):
+    n = 4 * ranking.ROWS_PER_DRAW_BUCKET
+    df = spark.range(n).withColumn("u", uniform(1, "test", F.col("id")))
+    ranges = ranking.add_range_bucket(df, [], "u", uniform=True).groupBy(ranking.BUCKET).count().collect()
+    assert len(ranges) == 4 and max(r["count"] for r in ranges) < n / 3
