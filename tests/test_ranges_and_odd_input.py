@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from txnrisk.functions import uniform
-from txnrisk.operators import explain, iforest, metrics, quality, ranking, sampling
+from txnrisk.operators import explain, iforest, metrics, quality, ranking, resample, sampling
 from txnrisk.sources import files
 
 
@@ -81,3 +81,13 @@ def test_many_tasks_share_the_ranking_of_draws(spark):
     df = spark.range(n).withColumn("u", uniform(1, "test", F.col("id")))
     ranges = ranking.add_range_bucket(df, [], "u", uniform=True).groupBy(ranking.BUCKET).count().collect()
     assert len(ranges) == 4 and max(r["count"] for r in ranges) < n / 3
+
+
+def test_synthetic_rows_are_moved_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=2).tolist(), int(i < 20)) for i in range(200)]
+    df = spark.createDataFrame(rows, "txn_id LONG, features ARRAY<DOUBLE>, isFraud INT")
+    monkeypatch.setattr(resample, "BROADCAST_ROWS", 0)
+    with_new = resample.smote(df)
+    assert with_new._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert with_new.where("synthetic").count() == 160
