@@ -321,3 +321,15 @@ def test_lime_recovers_the_signs_of_a_linear_model(spark):
     side = np.where(weights.index % 2 == 1, 1, -1)
     assert (weights.up * side > 0.05).all() and (weights.down * side < -0.05).all() and (weights.flag * side > 0.05).all()
     assert (weights.idle.abs() < 0.03).all()
+
+
+def test_logistic_start_from_some_rows_saves_passes(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6000, 3)) * [1.0, 5.0, 0.2]
+    y = (x @ [3.0, -1.0, 4.0] + rng.logistic(size=6000) > 6).astype(int)
+    df = spark.createDataFrame([(v.tolist(), int(t)) for v, t in zip(x, y)], "features ARRAY<DOUBLE>, isFraud INT")
+    whole = models.fit_logistic(df)
+    monkeypatch.setattr(models, "START_ROWS", 2000)
+    quick = models.fit_logistic(df)
+    np.testing.assert_allclose([*quick.coefficients, quick.intercept], [*whole.coefficients, whole.intercept], rtol=1e-8)
+    assert quick.iterations < whole.iterations
