@@ -99,3 +99,19 @@ def test_identical_synthetic_rows_are_neighbours(spark):
     rows = [(None, [0.0], 1), (None, [0.0], 1), (1, [0.1], 0), (2, [5.0], 0), (3, [5.1], 0)]
     df = spark.createDataFrame(rows, "txn_id LONG, features ARRAY<DOUBLE>, isFraud INT")
     assert resample.tomek_clean(df).count() == 5
+
+
+def test_path_lengths_equal_a_plain_walk(spark):
+    x = np.random.default_rng(6).normal(size=(300, 3))
+    x[5, 1] = np.nan
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "txn_id LONG, features ARRAY<DOUBLE>")
+    nodes, _ = iforest.fit(df.where("txn_id > 10"), n_trees=7, sample_size=32)
+    trees = {(r.tree, r.node): r for r in nodes.collect()}
+    want = np.zeros(len(x))
+    for t in range(7):
+        for i, row in enumerate(x):
+            at = trees[t, 0]
+            while at.feature >= 0:
+                at = trees[t, at.left if row[at.feature] < at.threshold else at.right]
+            want[i] += (at.depth + iforest.average_path([at.size])[0]) / 7
+    np.testing.assert_allclose(iforest._path_lengths(x, *iforest._walkable(nodes)), want)
