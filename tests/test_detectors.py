@@ -62,6 +62,34 @@ def test_tomek_links_removed_in_pairs(spark):
     assert kept == set(range(150)) - links
 
 
+def test_tomek_links_search_for_one_class_and_the_rows_it_found(spark, monkeypatch):
+    """Only the normal rows, and the fraud rows nearest to one, are searched for."""
+    asked, search = [], neighbours.neighbour_lists
+
+    def counted(queries, *args, **kwargs):
+        asked.append(queries.count())
+        return search(queries, *args, **kwargs)
+
+    monkeypatch.setattr(neighbours, "neighbour_lists", counted)
+    X = [[0.0], [0.1], [5.0], [5.2], [9.0], [9.1], [9.3]]
+    df = _frame(spark, X, [0, 1, 0, 0, 1, 1, 1])
+    assert set(resample.tomek_clean(df).toPandas().txn_id) == {2, 3, 4, 5, 6}
+    assert asked == [3, 1]
+
+
+def test_prepared_candidates_serve_several_searches(spark):
+    X = np.random.default_rng(12).normal(size=(400, 3)).round(1)
+    df = _frame(spark, X)
+    prepared = neighbours.Candidates(df, 4, block_rows=50)
+    table = pd.DataFrame({"id": np.arange(400), "x": list(X)})
+    for k, exclude_self in ((3, True), (4, False)):
+        found = neighbours.knn(df, prepared, k, exclude_self=exclude_self, broadcast_rows=0).toPandas()
+        want = neighbours.pairwise_brute_force(table, table, k, exclude_self)
+        assert found.sort_values(["query_id", "rank"]).neighbour_id.tolist() == want.neighbour_id.tolist()
+    with pytest.raises(ValueError, match="prepared for 4"):
+        neighbours.knn(df, prepared, 4, exclude_self=True)
+
+
 def test_quartile_bins_match_numpy(spark):
     rng = np.random.default_rng(10)
     vals = np.round(rng.exponential(5, 400), 1)
