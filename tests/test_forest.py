@@ -61,6 +61,21 @@ def test_best_split_equals_trying_all():
     assert candidate[5] == -1
 
 
+def test_node_counts_equal_a_plain_count():
+    """One split at the root, whose left child is open and whose right child is pure."""
+    rng = np.random.default_rng(8)
+    x, y = rng.integers(0, 16, (500, 3)).astype(np.uint8), rng.integers(0, 2, 500).astype(np.uint8)
+    taken = rng.integers(0, 4, 500).astype(np.uint8)
+    way = np.array([1 << forest.LEFT | 2 << 8 | 6, 1 << forest.LEFT | 255, 2 << forest.LEFT | 255])
+    counts = forest._node_counts(x.ravel(), y, taken, 0, 1, (way, np.array([-1, 0, -1])), np.array([[2, 0]]), 16)
+    want = np.zeros((1, 2, 16, 2))
+    for row, label, times in zip(x, y, taken):
+        if row[2] <= 6:
+            want[0, 0, row[2], label] += times
+            want[0, 1, row[0], label] += times
+    np.testing.assert_array_equal(counts, want)
+
+
 def test_short_tables_are_explained_and_scored_by_all_cores(spark):
     _, df = labelled_rows(spark, 300)
     cores = spark.sparkContext.defaultParallelism
